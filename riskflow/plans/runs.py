@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from riskflow.operators import curate, monitor, quality, quarantine, risk, star
 from riskflow.session import new_run_dir
-from riskflow.sources import tables
-from riskflow.sources.descriptors import active_sources, resolve
+from riskflow.sources import files, tables
+from riskflow.sources.descriptors import active_sources, resolve, with_landing_root
 from riskflow.sources.landed import read_landed, read_table
 
 DATASETS = ("transactions", "merchants", "users")
@@ -49,6 +49,26 @@ def write_replaced(df: DataFrame, warehouse: str, name: str) -> tuple[str, int]:
     return name, tables.row_count(df.sparkSession, path)
 
 
+# --- bronze ------------------------------------------------------------------------------
+
+def bronze_run(spark: SparkSession, descriptors: DataFrame, bronze_root: str, checkpoint_root: str,
+               landing_root: str | None = None,
+               max_files_per_trigger: int | None = None) -> list[files.IngestResult]:
+    """Ingest every active source's unseen landing files into ``bronze_<source>``.
+
+    All descriptors are validated first, so an unsupported active format
+    fails the run before anything is written; inactive sources are never read.
+    """
+    sources = [with_landing_root(s, landing_root) for s in active_sources(descriptors)]
+    return [files.ingest(spark, s, bronze_root, checkpoint_root, max_files_per_trigger)
+            for s in sources]
+
+
+def bronze_counts(spark: SparkSession, bronze_root: str, results) -> list[tuple[str, int]]:
+    return [(f"bronze_{r.source}", tables.read_appended(spark, r.table_path).count())
+            for r in results]
+
+
 # --- silver ------------------------------------------------------------------------------
 
 def write_curated(raw: DataFrame, dataset: str, warehouse: str, newest: bool = False):
