@@ -107,8 +107,8 @@ def silver_refresh(spark: SparkSession, bronze: dict[str, DataFrame], warehouse:
 def gold_refresh(spark: SparkSession, warehouse: str,
                  detected_at: datetime | None = None) -> list[tuple[str, int]]:
     """risk_kpis, then anomalies from the stored risk_kpis, then channel_summary."""
-    tx = tables.read_snapshot(spark, _path(warehouse, "silver_transactions"))
-    merchants = tables.read_snapshot(spark, _path(warehouse, "silver_merchants"))
+    tx = tables.read_current(spark, _path(warehouse, "silver_transactions"))
+    merchants = tables.read_current(spark, _path(warehouse, "silver_merchants"))
     counts = [write_replaced(risk.risk_kpis(tx, merchants), warehouse, "risk_kpis")]
     stored = tables.read_snapshot(spark, _path(warehouse, "risk_kpis"))
     stamp = F.lit(detected_at or run_clock(spark)).cast("timestamp")
@@ -125,9 +125,9 @@ def star_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
     The fact reads the stored KPI table. Its row count is known from the
     stored files, so it is broadcast only when provably small.
     """
-    tx = tables.read_snapshot(spark, _path(warehouse, "silver_transactions"))
-    merchants = tables.read_snapshot(spark, _path(warehouse, "silver_merchants"))
-    users = tables.read_snapshot(spark, _path(warehouse, "silver_users"))
+    tx = tables.read_current(spark, _path(warehouse, "silver_transactions"))
+    merchants = tables.read_current(spark, _path(warehouse, "silver_merchants"))
+    users = tables.read_current(spark, _path(warehouse, "silver_users"))
     write_replaced(star.dim_channel(tx), warehouse, "dim_channel")
     write_replaced(star.dim_date(spark), warehouse, "dim_date")
     write_replaced(star.dim_merchant(merchants), warehouse, "dim_merchant")

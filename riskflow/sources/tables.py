@@ -36,13 +36,18 @@ def append_stream(stream: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_appended(spark: SparkSession, table_path: str) -> DataFrame:
-    """Snapshot of an appended table: exactly the committed rows."""
-    return spark.read.parquet(table_path)
+    """Snapshot of an appended table: exactly the committed rows.
+
+    Tables appended per micro-batch into ``batch_id=<n>`` folders (see
+    ``streaming.keyed``) are read without that folder column.
+    """
+    df = spark.read.parquet(table_path)
+    return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
 def stream_appended(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of an appended table's rows, each once across the reader's restarts."""
-    schema = spark.read.parquet(table_path).schema
+    schema = read_appended(spark, table_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -81,6 +86,13 @@ def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """A replaced table's current version, or an appended table's committed rows."""
+    if current_version(spark, table_path) is not None:
+        return read_snapshot(spark, table_path)
+    return read_appended(spark, table_path)
+
+
 def row_count(spark: SparkSession, table_path: str, replaced: bool = True) -> int:
     df = read_snapshot(spark, table_path) if replaced else read_appended(spark, table_path)
     return df.count()
