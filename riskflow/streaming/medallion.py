@@ -23,7 +23,7 @@ from riskflow.operators import curate, quality, risk
 from riskflow.operators.dedup import survivor_order
 from riskflow.sources import tables
 from riskflow.streaming import dedup as stream_dedup
-from riskflow.streaming import runner
+from riskflow.streaming import keyed, runner
 
 WATERMARK_COLUMN = "_ingestion_date"
 WATERMARK_DELAY = "1 hour"
@@ -132,3 +132,96 @@ def run_channel_summary(spark: SparkSession, curated_tx_table: str, table_path:
              .foreachBatch(_replace_each_batch(table_path, risk.finish_channel_summary))
              .trigger(availableNow=True).start())
     return runner.run_available(query)
+
+
+# --- the whole medallion as chained streams ---------------------------------------------------
+
+def _curated_transform(dataset: str):
+    def curated(kept: DataFrame) -> DataFrame:
+        cleansed = curate.CLEANSERS[dataset](kept)
+        return quality.expect_or_drop(cleansed, curate.RULES[dataset]).select(*curate.COLUMNS[dataset])
+    return curated
+
+
+class StreamingMedallion:
+    """Bronze, curated, quarantine and gold as chained streams with their own checkpoints.
+
+    ``sources`` maps each dataset to a streaming DataFrame of its landed rows.
+    Every stage resumes from its checkpoint, so calling ``run`` again after a
+    stop continues where the previous run ended, without losing or repeating
+    rows.
+    """
+
+    DATASETS = ("transactions", "merchants", "users")
+
+    def __init__(self, spark: SparkSession, sources: dict[str, DataFrame], warehouse: str,
+                 checkpoints: str):
+        self.spark = spark
+        self.sources = sources
+        self.warehouse = warehouse.rstrip("/")
+        self.checkpoints = checkpoints.rstrip("/")
+
+    def table(self, name: str) -> str:
+        return f"{self.warehouse}/{name}"
+
+    def run_bronze(self, dataset: str, stop_after_batches: int | None = None) -> None:
+        """Append the source stream to bronze; optionally stop it abruptly after some batches."""
+        stream = runner.observe_input(self.sources[dataset])
+        ckpt = f"{self.checkpoints}/bronze_{dataset}"
+        if stop_after_batches is None:
+            runner.run_available(tables.append_stream(stream, self.table(f"bronze_{dataset}"), ckpt))
+            return
+        query = tables.append_stream(stream, self.table(f"bronze_{dataset}"), ckpt, available_now=False)
+        while query.isActive:
+            progress = query.lastProgress
+            if progress and progress["batchId"] + 1 >= stop_after_batches:
+                break
+            query.awaitTermination(0.2)
+        query.stop()
+
+    def run_curated(self, dataset: str) -> keyed.FirstSeenWriter:
+        writer = keyed.FirstSeenWriter(curate.KEYS[dataset], self.table(f"silver_{dataset}"),
+                                       f"{self.checkpoints}/silver_{dataset}_keys",
+                                       _curated_transform(dataset))
+        stream = tables.stream_appended(self.spark, self.table(f"bronze_{dataset}"))
+        keyed.run_first_seen(stream, writer, f"{self.checkpoints}/silver_{dataset}")
+        return writer
+
+    def run_quarantine(self) -> None:
+        from riskflow.operators import quarantine
+
+        bronze = {ds: tables.stream_appended(self.spark, self.table(f"bronze_{ds}")) for ds in self.DATASETS}
+        rejects = quarantine.quarantine_union(bronze["transactions"], bronze["users"], bronze["merchants"])
+        runner.run_available(tables.append_stream(rejects, self.table("quarantine"),
+                                                  f"{self.checkpoints}/quarantine"))
+
+    def run_gold(self) -> None:
+        merchants = tables.read_appended(self.spark, self.table("silver_merchants"))
+        run_risk_kpis(self.spark, self.table("silver_transactions"), merchants,
+                      self.table("risk_kpis"), f"{self.checkpoints}/risk_kpis")
+        run_channel_summary(self.spark, self.table("silver_transactions"),
+                            self.table("channel_summary"), f"{self.checkpoints}/channel_summary")
+
+    def run(self) -> None:
+        """Every stage over all available input, in order."""
+        for ds in self.DATASETS:
+            self.run_bronze(ds)
+        for ds in self.DATASETS:
+            self.run_curated(ds)
+        self.run_quarantine()
+        self.run_gold()
+
+    def report(self) -> DataFrame:
+        """Per streamed table: rows stored and rows dropped as late before it."""
+        rows = []
+        for ds in self.DATASETS:
+            rows.append((f"bronze_{ds}", tables.read_appended(self.spark, self.table(f"bronze_{ds}")).count(), 0))
+        for ds in self.DATASETS:
+            late = keyed.read_late(self.spark, f"{self.checkpoints}/silver_{ds}_keys")
+            n_late = late.agg(F.coalesce(F.sum("late_rows"), F.lit(0))).first()[0]
+            rows.append((f"silver_{ds}", tables.read_appended(self.spark, self.table(f"silver_{ds}")).count(),
+                         int(n_late)))
+        rows.append(("quarantine", tables.read_appended(self.spark, self.table("quarantine")).count(), 0))
+        for name in ("risk_kpis", "channel_summary"):
+            rows.append((name, tables.row_count(self.spark, self.table(name)), 0))
+        return self.spark.createDataFrame(rows, "table_name string, row_count bigint, late_rows bigint")
