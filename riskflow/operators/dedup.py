@@ -1,18 +1,19 @@
 """Batch deduplication: one survivor per key, chosen by a total order.
 
 The survivor is the least (or greatest) row under an ordering of columns,
-compared left to right with NULL lowest. It is computed as a grouped
-``min``/``max`` of a struct whose leading fields are the ordering columns, so
-Spark aggregates partially on every partition before the shuffle: a hot key
-(for instance every row with a NULL id, which forms one group) is reduced to
-one row per input partition instead of being sent whole to one task.
+compared left to right with NULL lowest. It is the first row of a window per
+key (``row_number() = 1``); for that filter Spark plans a partial group limit
+before the shuffle, so a hot key (for instance every row with a NULL id, which
+forms one group) is reduced to one row per input partition instead of being
+sent whole to one task. The ordering covers every column, so the survivor is
+deterministic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Audit columns that lead the survivor order of landed rows.
@@ -35,10 +36,11 @@ def keep_one(df: DataFrame, key: str, order: Sequence[str] | None = None,
     """
     order = list(order) if order is not None else survivor_order(df)
     rest = [c for c in df.columns if c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    pick = F.max(packed) if newest else F.min(packed)
-    return (df.groupBy(key).agg(pick.alias("_survivor"))
-            .select([F.col(f"_survivor.{c}").alias(c) for c in df.columns]))
+    sort = [F.col(c).desc_nulls_last() if newest else F.col(c).asc_nulls_first()
+            for c in order + rest]
+    ranked = df.withColumn("_survivor_rank", F.row_number().over(
+        Window.partitionBy(key).orderBy(*sort)))
+    return ranked.filter(F.col("_survivor_rank") == 1).select(*df.columns)
 
 
 def keep_first(df: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:
