@@ -24,6 +24,9 @@ CHANNEL_KEYS = ["channel", "fecha"]
 SEVERITY_THRESHOLDS = (("CRITICA", 0.30), ("ALTA", 0.15), ("MEDIA", 0.05))
 NORMAL = "NORMAL"
 
+# Relative standard deviation of the active-entity estimates (HyperLogLog++).
+ESTIMATE_RSD = 0.02
+
 # Amount tiers of the risk score: (exclusive lower bound of the mean, points).
 AMOUNT_TIERS = ((5000, 30), (1000, 15))
 BASE_TIER = 5
@@ -153,12 +156,13 @@ def anomalies(kpis: DataFrame, thresholds=SEVERITY_THRESHOLDS, min_volume: int =
     return kept.withColumn("detected_at", stamp).select(*ANOMALY_COLUMNS)
 
 
-def active_entities(tx: DataFrame, exact: bool = False, rsd: float = 0.01) -> DataFrame:
+def active_entities(tx: DataFrame, exact: bool = False, rsd: float = ESTIMATE_RSD) -> DataFrame:
     """Distinct non-NULL merchants and users per channel and day.
 
     The estimate is HyperLogLog++ with relative standard deviation ``rsd``;
-    0.01 keeps estimates well within 10 % of the truth. ``exact=True`` counts
-    exactly (Spark plans both distinct counts with partial deduplication).
+    at 0.02 a 10 % error is five standard deviations away, and each group's
+    sketch is 4,096 registers. ``exact=True`` counts exactly (Spark plans both
+    distinct counts with partial deduplication).
     """
     if exact:
         m, u = F.count_distinct("merchant_id"), F.count_distinct("user_id")
@@ -169,7 +173,7 @@ def active_entities(tx: DataFrame, exact: bool = False, rsd: float = 0.01) -> Da
             .agg(m.alias("merchants_activos"), u.alias("usuarios_activos")))
 
 
-def channel_summary_aggregates(rsd: float = 0.01) -> list[Column]:
+def channel_summary_aggregates(rsd: float = ESTIMATE_RSD) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"),
@@ -188,7 +192,7 @@ def finish_channel_summary(grouped: DataFrame) -> DataFrame:
     }).select(*CHANNEL_SUMMARY_COLUMNS)
 
 
-def channel_summary(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
+def channel_summary(tx: DataFrame, rsd: float = ESTIMATE_RSD) -> DataFrame:
     """Per channel and day: volume, amounts, reversals, approvals and their rates."""
     grouped = (tx.groupBy("channel", F.col("transaction_date").alias("fecha"))
                .agg(*channel_summary_aggregates(rsd)))
