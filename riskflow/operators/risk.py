@@ -25,7 +25,7 @@ SEVERITY_THRESHOLDS = (("CRITICA", 0.30), ("ALTA", 0.15), ("MEDIA", 0.05))
 NORMAL = "NORMAL"
 
 # Relative standard deviation of the active-entity estimates (HyperLogLog++).
-ESTIMATE_RSD = 0.02
+ESTIMATE_RSD = 0.01
 
 # Amount tiers of the risk score: (exclusive lower bound of the mean, points).
 AMOUNT_TIERS = ((5000, 30), (1000, 15))
@@ -159,9 +159,10 @@ def anomalies(kpis: DataFrame, thresholds=SEVERITY_THRESHOLDS, min_volume: int =
 def active_entities(tx: DataFrame, exact: bool = False, rsd: float = ESTIMATE_RSD) -> DataFrame:
     """Distinct non-NULL merchants and users per channel and day.
 
-    The estimate is HyperLogLog++ with relative standard deviation ``rsd``;
-    at 0.02 a 10 % error is five standard deviations away, and each group's
-    sketch is 4,096 registers. ``exact=True`` counts exactly (Spark plans both
+    The estimate is HyperLogLog++ with relative standard deviation ``rsd``.
+    At 0.01 (16,384 registers per group) estimates stay within 10 % both for
+    large groups and for groups of a handful of ids, where a coarser sketch
+    already misses by one. ``exact=True`` counts exactly (Spark plans both
     distinct counts with partial deduplication).
     """
     if exact:
