@@ -16,22 +16,16 @@ executes at a time, and is retried a bounded number of times.
 
 from __future__ import annotations
 
-import json
-import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskflow.operators import curate, quality, quarantine
 from riskflow.plans import runs
 from riskflow.sources import fs, tables
 from riskflow.streaming import keyed, runner
-
-EVENT_SCHEMA = ("id string, sequence bigint, origin struct<flow_name:string,pipeline_name:string>, "
-                "timestamp timestamp, message string, level string, maturity_level string, "
-                "error string, details string, event_type string")
+from riskflow.streaming.events import FlowEvent, append_events
 
 APPENDED = ("bronze_transactions", "bronze_merchants", "bronze_users", "silver_transactions",
             "silver_merchants", "silver_users", "quarantine")
@@ -43,16 +37,6 @@ class RunInProgressError(RuntimeError):
     """Another run holds the job's lock."""
 
 
-@dataclass
-class FlowEvent:
-    flow_name: str
-    timestamp: datetime
-    rows: int
-    dropped: int = 0
-    failed: bool = False
-    error: str | None = None
-
-
 @dataclass
 class DailyLayout:
     """Where a job keeps its tables, checkpoints and event log."""
@@ -105,21 +89,7 @@ def _quarantine_stage(spark: SparkSession, layout: DailyLayout) -> list[FlowEven
 
 
 def _append_events(spark: SparkSession, layout: DailyLayout, events: list[FlowEvent]) -> None:
-    if not events:
-        return
-    start = 0
-    if fs.exists(spark, layout.event_log):
-        start = tables.read_appended(spark, layout.event_log).agg(F.max("sequence")).first()[0] or 0
-    rows = []
-    for i, e in enumerate(events):
-        status = "FAILED" if e.failed else "COMPLETED"
-        details = {"flow_progress": {"status": status, "metrics": {"num_output_rows": e.rows},
-                                     "data_quality": {"dropped_records": e.dropped}}}
-        rows.append((uuid.uuid4().hex, start + i + 1, (e.flow_name, layout.pipeline_name), e.timestamp,
-                     f"Flow '{e.flow_name}' has {status}.", "ERROR" if e.failed else "INFO", None,
-                     json.dumps({"message": e.error}) if e.error else None, json.dumps(details),
-                     "flow_progress"))
-    spark.createDataFrame(rows, EVENT_SCHEMA).write.mode("append").parquet(layout.event_log)
+    append_events(spark, layout.event_log, layout.pipeline_name, events)
 
 
 def _counts(spark: SparkSession, layout: DailyLayout) -> dict[str, int]:

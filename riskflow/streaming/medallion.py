@@ -24,6 +24,7 @@ from riskflow.operators.dedup import survivor_order
 from riskflow.sources import tables
 from riskflow.streaming import dedup as stream_dedup
 from riskflow.streaming import keyed, runner
+from riskflow.streaming.events import FlowEvent, append_events, now
 
 WATERMARK_COLUMN = "_ingestion_date"
 WATERMARK_DELAY = "1 hour"
@@ -155,11 +156,24 @@ class StreamingMedallion:
     DATASETS = ("transactions", "merchants", "users")
 
     def __init__(self, spark: SparkSession, sources: dict[str, DataFrame], warehouse: str,
-                 checkpoints: str):
+                 checkpoints: str, pipeline_name: str = "risk_streams"):
         self.spark = spark
         self.sources = sources
         self.warehouse = warehouse.rstrip("/")
         self.checkpoints = checkpoints.rstrip("/")
+        self.pipeline_name = pipeline_name
+
+    @property
+    def event_log(self) -> str:
+        return self.table("event_log")
+
+    def _log(self, events: list[FlowEvent]) -> None:
+        append_events(self.spark, self.event_log, self.pipeline_name, events)
+
+    def _log_progress(self, flow: str, progresses) -> None:
+        reports = runner.batch_reports(progresses)
+        self._log([FlowEvent(flow, now(), r.output_rows if r.output_rows is not None else r.input_rows)
+                   for r in reports])
 
     def table(self, name: str) -> str:
         return f"{self.warehouse}/{name}"
@@ -169,7 +183,9 @@ class StreamingMedallion:
         stream = runner.observe_input(self.sources[dataset])
         ckpt = f"{self.checkpoints}/bronze_{dataset}"
         if stop_after_batches is None:
-            runner.run_available(tables.append_stream(stream, self.table(f"bronze_{dataset}"), ckpt))
+            progresses = runner.run_available(
+                tables.append_stream(stream, self.table(f"bronze_{dataset}"), ckpt))
+            self._log_progress(f"bronze_{dataset}", progresses)
             return
         query = tables.append_stream(stream, self.table(f"bronze_{dataset}"), ckpt, available_now=False)
         while query.isActive:
@@ -178,6 +194,7 @@ class StreamingMedallion:
                 break
             query.awaitTermination(0.2)
         query.stop()
+        self._log_progress(f"bronze_{dataset}", query.recentProgress)
 
     def run_curated(self, dataset: str) -> keyed.FirstSeenWriter:
         writer = keyed.FirstSeenWriter(curate.KEYS[dataset], self.table(f"silver_{dataset}"),
@@ -185,6 +202,7 @@ class StreamingMedallion:
                                        _curated_transform(dataset))
         stream = tables.stream_appended(self.spark, self.table(f"bronze_{dataset}"))
         keyed.run_first_seen(stream, writer, f"{self.checkpoints}/silver_{dataset}")
+        self._log([FlowEvent(f"silver_{dataset}", now(), b["rows"], b["dropped"]) for b in writer.batches])
         return writer
 
     def run_quarantine(self) -> None:
@@ -192,15 +210,19 @@ class StreamingMedallion:
 
         bronze = {ds: tables.stream_appended(self.spark, self.table(f"bronze_{ds}")) for ds in self.DATASETS}
         rejects = quarantine.quarantine_union(bronze["transactions"], bronze["users"], bronze["merchants"])
-        runner.run_available(tables.append_stream(rejects, self.table("quarantine"),
-                                                  f"{self.checkpoints}/quarantine"))
+        progresses = runner.run_available(tables.append_stream(
+            runner.observe_output(rejects), self.table("quarantine"), f"{self.checkpoints}/quarantine"))
+        written = [(p.observedMetrics or {}).get(runner.OUTPUT_METRIC) for p in progresses if p.numInputRows]
+        self._log([FlowEvent("silver_quarantine", now(), int(w["rows"])) for w in written if w is not None])
 
     def run_gold(self) -> None:
         merchants = tables.read_appended(self.spark, self.table("silver_merchants"))
-        run_risk_kpis(self.spark, self.table("silver_transactions"), merchants,
-                      self.table("risk_kpis"), f"{self.checkpoints}/risk_kpis")
-        run_channel_summary(self.spark, self.table("silver_transactions"),
-                            self.table("channel_summary"), f"{self.checkpoints}/channel_summary")
+        kpis = run_risk_kpis(self.spark, self.table("silver_transactions"), merchants,
+                             self.table("risk_kpis"), f"{self.checkpoints}/risk_kpis")
+        channels = run_channel_summary(self.spark, self.table("silver_transactions"),
+                                       self.table("channel_summary"), f"{self.checkpoints}/channel_summary")
+        for name, progresses in (("gold_risk_kpis", kpis), ("gold_channel_summary", channels)):
+            self._log([FlowEvent(name, now(), int(p.numInputRows)) for p in progresses if p.numInputRows])
 
     def run(self) -> None:
         """Every stage over all available input, in order."""
