@@ -224,6 +224,20 @@ class StreamingMedallion:
         for name, progresses in (("gold_risk_kpis", kpis), ("gold_channel_summary", channels)):
             self._log([FlowEvent(name, now(), int(p.numInputRows)) for p in progresses if p.numInputRows])
 
+    def run_serving(self) -> None:
+        """Anomalies from the stored KPI table, then the dimensions and the fact table."""
+        from riskflow.plans import runs
+
+        stored = tables.read_snapshot(self.spark, self.table("risk_kpis"))
+        tables.replace_table(risk.anomalies(stored), self.table("anomalies"))
+        runs.star_refresh(self.spark, self.warehouse)
+
+    def serving_report(self) -> DataFrame:
+        """Rows of the anomaly, dimension and fact tables."""
+        names = ("anomalies", "dim_channel", "dim_date", "dim_merchant", "dim_user", "fact_transactions")
+        rows = [(n, tables.row_count(self.spark, self.table(n)), 0) for n in names]
+        return self.spark.createDataFrame(rows, "table_name string, row_count bigint, late_rows bigint")
+
     def run(self) -> None:
         """Every stage over all available input, in order."""
         for ds in self.DATASETS:
