@@ -1,13 +1,17 @@
 """Streaming deduplication with an event-time watermark and keyed state.
 
 ``first_seen`` keeps the first row per key across micro-batches and runs:
-Spark drops rows at or behind the watermark (counted in the query progress
-as ``numRowsDroppedByWatermark``), and a per-key state in the checkpoint
-remembers which keys were already kept. Within one micro-batch the survivor
+Spark drops rows behind the watermark (counted in the query progress as
+``numRowsDroppedByWatermark``), the function drops rows exactly at it, and a
+per-key state in the checkpoint remembers which keys were already kept. Within one micro-batch the survivor
 is the least row in the same order the batch curation uses (arrival time,
 file, then values, NULL lowest), so results do not depend on how Spark
 happened to order rows inside a partition.
 
+Spark's late-row counter for this operator counts rows strictly before the
+watermark; rows exactly at it are dropped by the function itself and are not
+in that counter (``streaming.keyed`` counts both).
+
 ``within_watermark=True`` bounds the state: a key's memory expires once the
 watermark passes its kept row's time plus the delay, after which a repeat is
 kept again.
