@@ -78,7 +78,8 @@ def _curated_stage(spark: SparkSession, layout: DailyLayout, dataset: str) -> li
 def _quarantine_stage(spark: SparkSession, layout: DailyLayout) -> list[FlowEvent]:
     bronze = {ds: tables.stream_appended(spark, layout.table(f"bronze_{ds}")) for ds in runs.DATASETS}
     rejects = quarantine.quarantine_union(bronze["transactions"], bronze["users"], bronze["merchants"])
-    query = tables.append_stream(runner.observe_output(rejects), layout.table("quarantine"), f"{layout.checkpoints}/quarantine")
+    query = tables.append_stream(runner.observe_output(rejects), layout.table("quarantine"),
+                                 f"{layout.checkpoints}/quarantine")
     progresses = runner.run_available(query)
     events = []
     for p in progresses:
@@ -149,9 +150,7 @@ def daily_run(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout,
                 if attempt > retries:
                     raise
     finally:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(lock)
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
+        fs.remove_file(spark, lock)
 
 
 def table_rows(spark: SparkSession, result: RunResult) -> DataFrame:

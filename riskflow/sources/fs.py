@@ -27,6 +27,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Delete one file; callers pass only files their own run created."""
+    fs, p = _path(spark, path)
+    fs.delete(p, False)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to a temporary name, then rename it to ``path`` (which must not exist)."""
     fs, p = _path(spark, path)
