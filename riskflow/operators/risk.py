@@ -10,7 +10,7 @@ per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -198,3 +198,32 @@ def channel_summary(tx: DataFrame, rsd: float = ESTIMATE_RSD) -> DataFrame:
     grouped = (tx.groupBy("channel", F.col("transaction_date").alias("fecha"))
                .agg(*channel_summary_aggregates(rsd)))
     return finish_channel_summary(grouped)
+
+
+TREND_COLUMNS = ["merchant_id", "fecha", "total_transactions", "total_reversas",
+                 "transactions_7d", "reversas_7d", "tasa_reversa_7d", "cambio_tasa_7d"]
+
+
+def merchant_risk_trend(tx: DataFrame, days: int = 7) -> DataFrame:
+    """Per merchant and day: the rolling reversal rate over the last ``days`` days.
+
+    Transactions are first aggregated per merchant and day (all channels and
+    currencies), so the window runs over one row per active day; a merchant
+    holding a large share of the rows adds only its days. The rate is rounded
+    half-up exactly like ``reversal_rate``; ``cambio_tasa_7d`` is the change
+    from the merchant's previous active day (NULL on its first day).
+    """
+    daily = (tx.filter(F.col("merchant_id").isNotNull() & F.col("transaction_date").isNotNull())
+             .groupBy("merchant_id", F.col("transaction_date").alias("fecha"))
+             .agg(F.count(F.lit(1)).alias("total_transactions"),
+                  F.count_if(F.col("transaction_type") == "reversa").alias("total_reversas")))
+    day_number = F.unix_date(F.col("fecha"))
+    rolling = (Window.partitionBy("merchant_id").orderBy(day_number)
+               .rangeBetween(-(days - 1), Window.currentRow))
+    trend = daily.withColumns({
+        "transactions_7d": F.sum("total_transactions").over(rolling),
+        "reversas_7d": F.sum("total_reversas").over(rolling),
+    }).withColumn("tasa_reversa_7d", rounded_rate("reversas_7d", "transactions_7d"))
+    previous = F.lag("tasa_reversa_7d").over(Window.partitionBy("merchant_id").orderBy("fecha"))
+    change = F.round(F.col("tasa_reversa_7d") - previous, 4)
+    return trend.withColumn("cambio_tasa_7d", change).select(*TREND_COLUMNS)

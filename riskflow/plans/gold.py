@@ -26,6 +26,11 @@ def _kpis(spark: SparkSession, root: str) -> DataFrame:
     return risk.risk_kpis(_silver(spark, root, "transactions"), _silver(spark, root, "merchants"))
 
 
+def merchant_risk_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant and day, the 7-day rolling reversal rate and its daily change."""
+    return risk.merchant_risk_trend(_silver(spark, root, "transactions"))
+
+
 def merchant_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     return risk.merchant_daily_metrics(_silver(spark, root, "transactions"))
 
@@ -213,3 +218,18 @@ SELECT vista, total_filas FROM (
   UNION ALL SELECT 'dim_user', count(*)::BIGINT FROM ({_SILVER_USERS})
   UNION ALL SELECT 'fact_transactions', count(*)::BIGINT FROM ({FACT_TRANSACTIONS_SQL}))
 ORDER BY vista"""
+
+MERCHANT_RISK_TREND_SQL = f"""
+SELECT merchant_id, fecha, total_transactions, total_reversas, transactions_7d, reversas_7d,
+       tasa_reversa_7d,
+       round(tasa_reversa_7d - lag(tasa_reversa_7d) OVER (PARTITION BY merchant_id ORDER BY fecha), 4)
+           AS cambio_tasa_7d
+FROM (
+  SELECT *, ((20000 * reversas_7d + transactions_7d) // (2 * transactions_7d)) / 10000.0 AS tasa_reversa_7d
+  FROM (
+    SELECT *, sum(total_transactions) OVER w AS transactions_7d, sum(total_reversas) OVER w AS reversas_7d
+    FROM (SELECT merchant_id, transaction_date AS fecha, count(*)::BIGINT AS total_transactions,
+                 count(*) FILTER (WHERE transaction_type = 'reversa')::BIGINT AS total_reversas
+          FROM ({_SILVER_TX}) WHERE merchant_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2)
+    WINDOW w AS (PARTITION BY merchant_id ORDER BY fecha RANGE BETWEEN INTERVAL 6 DAYS PRECEDING
+                 AND CURRENT ROW)))"""

@@ -81,3 +81,14 @@ def test_mask_for_non_engineering_readers_even_null(spark):
     assert masked == [privacy.MASK, privacy.MASK]
     plain = [r[0] for r in df.select(privacy.mask_pii("phone", {"ingenieria", "riesgo"})).collect()]
     assert plain == ["555-1", None]
+
+
+def test_trend_window_counts_days_not_rows(spark):
+    # Made-up curated rows: one merchant active on 1, 2 and 9 January.
+    rows = [("M1", date(2024, 1, 1), "reversa"), ("M1", date(2024, 1, 1), "pago"),
+            ("M1", date(2024, 1, 2), "pago"), ("M1", date(2024, 1, 9), "reversa"),
+            (None, date(2024, 1, 9), "reversa")]
+    tx = spark.createDataFrame(rows, "merchant_id string, transaction_date date, transaction_type string")
+    got = {(r.fecha.day, r.transactions_7d, r.reversas_7d, r.tasa_reversa_7d, r.cambio_tasa_7d)
+           for r in risk.merchant_risk_trend(tx).collect()}
+    assert got == {(1, 2, 1, 0.5, None), (2, 3, 1, 0.3333, -0.1667), (9, 1, 1, 1.0, 0.6667)}
