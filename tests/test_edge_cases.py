@@ -92,3 +92,19 @@ def test_trend_window_counts_days_not_rows(spark):
     got = {(r.fecha.day, r.transactions_7d, r.reversas_7d, r.tasa_reversa_7d, r.cambio_tasa_7d)
            for r in risk.merchant_risk_trend(tx).collect()}
     assert got == {(1, 2, 1, 0.5, None), (2, 3, 1, 0.3333, -0.1667), (9, 1, 1, 1.0, 0.6667)}
+
+
+def test_utc_day_and_minute_ignore_the_session_zone(spark):
+    from riskflow.operators import monitor
+
+    instant = 1704153030  # 2024-01-01 23:50:30 UTC, already 2 January in Kolkata
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.range(1).select(F.timestamp_seconds(F.lit(instant)).alias("ts"))
+        row = df.select(monitor.utc_date("ts").alias("d"),
+                        F.unix_seconds(monitor.utc_floor("ts", 60)).alias("m"),
+                        F.unix_seconds(monitor.utc_floor("ts", 1)).alias("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.d, row.m, row.s) == (date(2024, 1, 1), instant - 30, instant)
