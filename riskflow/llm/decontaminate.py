@@ -18,7 +18,9 @@ from riskflow.sources.landed import read_table
 
 WINDOW_WORDS = 13
 #: Position lists intersected for a window before its text is compared.
-LISTS = 3
+LISTS = 2
+#: An item's rarest terms that a proximity match needs.
+NEAR_TERMS = 3
 #: Words within which an item's rarest terms count as a proximity match.
 NEAR_WORDS = 26
 #: A document is contaminated when hit words make up at least one in this many.
@@ -43,11 +45,17 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
 
 
+def small(df: DataFrame) -> DataFrame:
+    """A stored table derived from the benchmark, broadcast if it has at most ``BROADCAST_TERMS`` rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_TERMS else df
+
+
 def item_terms(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``item_words``, and per word its ``place`` and ``term`` (case-folded)."""
+    """``item`` (a hash), ``item_id``, ``n_places``, and per word its ``place``, ``word`` and case-folded ``term``."""
     items = benchmark.select("item_id", words(lowered(F.col("text"))).alias("item_words")).distinct()
-    return items.select("item_id", "item_words", F.posexplode("item_words").alias("place", "term")).withColumn(
-        "term", F.lower("term"))
+    items = items.withColumn("item", F.xxhash64("item_id", "item_words"))
+    return items.select("item", "item_id", F.size("item_words").alias("n_places"),
+                        F.posexplode("item_words").alias("place", "word")).withColumn("term", F.lower("word"))
 
 
 def positional_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -57,9 +65,7 @@ def positional_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
     its last word, so the index knows every document and its length.
     """
     terms = terms.select("term").union(documents.sparkSession.createDataFrame([("",)], "term string")).distinct()
-    terms = saved(terms, "terms")
-    if terms.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
+    terms = small(saved(terms, "terms"))
     tokens = keyed(documents).select(*KEY, F.posexplode(F.array_append(words(F.col("text")), F.lit(""))).alias("position", "word"))
     found = tokens.join(terms, F.lower("word") == F.col("term"))
     return found.select(F.xxhash64("term").alias("term_hash"), *KEY, "position")
@@ -77,24 +83,23 @@ def phrase_candidates(placed: DataFrame, index: DataFrame, window_words: int) ->
     Returns the document's key, ``item_id``, ``start`` (in the document) and
     ``phrase`` (the window's words).
     """
-    length = F.least(F.size("item_words"), F.lit(window_words))
+    length = F.least("n_places", F.lit(window_words))
     first = F.explode(F.sequence(F.greatest(F.lit(0), F.col("place") - length + 1),
-                                 F.least(F.col("place"), F.size("item_words") - length)))
-    by_rarity = Window.partitionBy("item_id", "item_words", "first").orderBy("n", "place")
-    lists = (placed.withColumn("first", first).withColumn("rank", F.row_number().over(by_rarity))
-             .where(F.col("rank") <= LISTS))
-    windows = lists.groupBy("item_id", "item_words", "first").agg(F.collect_set("place").alias("needed"), F.min("n").alias("n"))
-    windows = windows.where("n > 0").select("item_id", "item_words", "first", "needed")
-    probes = lists.select("item_id", "item_words", "place", "term_hash").distinct()
+                                 F.least(F.col("place"), F.col("n_places") - length)))
+    by_rarity = Window.partitionBy("item", "first").orderBy("n", "place")
+    lists = saved(placed.withColumn("first", first).withColumn("rank", F.row_number().over(by_rarity)), "windows")
+    rare = F.when(F.col("rank") <= LISTS, F.col("place"))
+    windows = lists.groupBy("item", "item_id", "first").agg(
+        F.collect_set(rare).alias("needed"), F.min("n").alias("n"),
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda w: w.word).alias("phrase"))
+    windows = small(saved(windows.where("n > 0").withColumnRenamed("item", "of"), "phrases"))
+    probes = small(saved(lists.where(F.col("rank") <= LISTS).select("item", "place", "term_hash").distinct(), "probes"))
     # Shifted by its place in the item, each term of one occurrence names the same origin.
     met = (index.join(probes, "term_hash")
-           .groupBy(*KEY, "item_id", "item_words", (F.col("position") - F.col("place")).alias("origin"))
+           .groupBy(*KEY, "item", (F.col("position") - F.col("place")).alias("origin"))
            .agg(F.collect_set("place").alias("places")))
-    met = met.join(windows.withColumnsRenamed({"item_id": "of", "item_words": "of_words"}),
-                   F.col("item_id").eqNullSafe(F.col("of")) & (F.col("item_words") == F.col("of_words"))
-                   & (F.size(F.array_except("needed", "places")) == 0))
-    return met.select(*KEY, "item_id", (F.col("origin") + F.col("first")).alias("start"),
-                      F.slice("item_words", F.col("first") + 1, length).alias("phrase")).where("start >= 0")
+    met = met.join(windows, (F.col("item") == F.col("of")) & (F.size(F.array_except("needed", "places")) == 0))
+    return met.select(*KEY, "item_id", (F.col("origin") + F.col("first")).alias("start"), "phrase").where("start >= 0")
 
 
 def phrase_matches(documents: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -112,15 +117,16 @@ def proximity_matches(placed: DataFrame, index: DataFrame, near_words: int = NEA
     """Documents in which an item's rarest terms all occur within ``near_words`` words, in any order.
 
     Returns the document's key, ``item_id`` and ``span``, the fewest words that
-    hold the item's ``LISTS`` rarest distinct terms (all, if it has fewer).
+    hold the item's ``NEAR_TERMS`` rarest distinct terms (all, if it has fewer).
     """
-    terms = placed.groupBy("item_id", "item_words", "term_hash").agg(F.first("n").alias("n"))
-    item = Window.partitionBy("item_id", "item_words")
-    terms = (terms.withColumn("rank", F.row_number().over(item.orderBy("n", "term_hash"))).where(F.col("rank") <= LISTS)
+    terms = placed.groupBy("item", "item_id", "term_hash").agg(F.first("n").alias("n"))
+    item = Window.partitionBy("item")
+    terms = (terms.withColumn("rank", F.row_number().over(item.orderBy("n", "term_hash"))).where(F.col("rank") <= NEAR_TERMS)
              .withColumns({"needed": F.max("rank").over(item), "n": F.min("n").over(item)}).where("n > 0"))
-    upto = (Window.partitionBy(*KEY, "item_id", "item_words").orderBy("position")
+    terms = small(saved(terms, "rare-terms"))
+    upto = (Window.partitionBy(*KEY, "item").orderBy("position")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last = [F.max(F.when(F.col("rank") == k, F.col("position"))).over(upto) for k in range(1, LISTS + 1)]
+    last = [F.max(F.when(F.col("rank") == k, F.col("position"))).over(upto) for k in range(1, NEAR_TERMS + 1)]
     oldest = F.array_min(F.array(*(F.when(F.col("needed") < k, F.col("position")).otherwise(F.coalesce(seen, F.lit(-near_words)))
                                    for k, seen in enumerate(last, 1))))
     spans = index.join(terms, "term_hash").withColumn("span", F.col("position") - oldest + 1)
