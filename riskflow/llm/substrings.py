@@ -30,6 +30,8 @@ FILTER_BITS = 2 ** 28
 SLICE_BYTES = 8_000_000
 #: Probes that a task holds before it passes them on.
 HELD = 2_000_000
+#: Bits of the table that tells which documents lose words; when it fills up more texts are read, none is missed.
+TOUCHED_BITS = 2 ** 26
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -109,11 +111,19 @@ def repeated_blocks(documents: DataFrame, block: int, slice_bits: int) -> np.nda
     return table
 
 
+def keyed(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``order``, ``text_hash`` and the text's bytes; rows without an id come last."""
+    doc_id = F.col("doc_id").cast("long")
+    return documents.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(2 ** 63 - 1)).alias("order"), F.xxhash64("text").alias("text_hash"),
+                            F.col("text").cast("binary").alias("text"))
+
+
 def candidate_windows(documents: DataFrame, window: int) -> DataFrame:
     """One row per document with the hashes of those windows that hold a repeated block.
 
-    Returns ``number`` (unique per row), ``doc_id``, ``n_words``, ``kept_sha256`` of
-    all words, and for documents with such windows ``text``, ``starts`` and ``hashes``.
+    Returns ``number`` (unique per row), ``doc_id``, ``order`` (``doc_id``, or the
+    largest number for none), ``text_hash``, ``n_words``, ``kept_sha256`` of all
+    words, the windows' ``hashes`` and ``steps``, the words from one to the next.
     """
     block = window // 2
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -126,37 +136,56 @@ def candidate_windows(documents: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                text = text.as_py()
-                words = (text or b"").split()
+                words = (text.as_py() or b"").split()
                 hashes = word_hashes(words)
                 keys = mixed(rolling(hashes, block)) >> np.uint64(34 - slice_bits)
                 at = (keys >> np.uint64(30)) * np.uint64(bits) + (keys & np.uint64(2 ** 30 - 1)) % np.uint64(bits)
                 hit = np.concatenate([[0], np.cumsum(table[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & 1)])
                 whole = mixed(rolling(hashes, window))
                 starts = np.flatnonzero(hit[window - block + 1:] > hit[:len(whole)]) if len(whole) else whole
-                rows.append((len(words), hashlib.sha256(b" ".join(words)).hexdigest(), text if len(starts) else None,
-                             starts, whole[starts.astype(np.int64)].view(np.int64)))
-            n, sha, texts, starts, whole = zip(*rows) if rows else ((),) * 5
+                rows.append((len(words), hashlib.sha256(b" ".join(words)).hexdigest(),
+                             np.diff(starts, prepend=starts.dtype.type(0)), whole[starts.astype(np.int64)].view(np.int64)))
+            n, sha, steps, whole = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(number, number + len(n)), pa.int64()), batch["doc_id"], pa.array(n, pa.int64()), pa.array(sha, pa.string()),
-                 pa.array(texts, pa.binary()), pa.array(starts, pa.list_(pa.int32())), pa.array(whole, pa.list_(pa.int64()))],
-                ["number", "doc_id", "n_words", "kept_sha256", "text", "starts", "hashes"])
+                [pa.array(range(number, number + len(n)), pa.int64()), batch["doc_id"], batch["order"], batch["text_hash"], pa.array(n, pa.int64()),
+                 pa.array(sha, pa.string()), pa.array(steps, pa.list_(pa.int32())), pa.array(whole, pa.list_(pa.int64()))],
+                ["number", "doc_id", "order", "text_hash", "n_words", "kept_sha256", "steps", "hashes"])
             number += len(n)
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return saved(rows.mapInArrow(look, "number long, doc_id long, n_words long, kept_sha256 string, text binary, "
-                                       "starts array<int>, hashes array<long>"), "windows")
+    rows = keyed(documents).select("doc_id", "order", "text_hash", "text")
+    return saved(rows.mapInArrow(look, "number long, doc_id long, order long, text_hash long, n_words long, kept_sha256 string, "
+                                       "steps array<int>, hashes array<long>"), "windows")
 
 
 def repeated_windows(candidates: DataFrame) -> DataFrame:
-    """``number`` and ``repeats``, the starts of its windows that also start in a document with a smaller id."""
-    order = F.coalesce("doc_id", F.lit(2 ** 63 - 1))
-    windows = candidates.select("number", order.alias("order"), F.explode(F.arrays_zip("starts", "hashes")).alias("w"))
-    windows = windows.select("number", "order", "w.starts", "w.hashes")
+    """``number`` and ``repeats``, which of its windows also start in a document with a smaller id."""
+    windows = candidates.select("number", "order", F.posexplode("hashes").alias("at", "hash"))
     # Partial minima keep a window shared by very many documents small; the join can split it.
-    first = windows.groupBy("hashes").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("first < last")
-    later = windows.join(first.drop("last"), "hashes").where(F.col("order") > F.col("first"))
-    return later.groupBy("number").agg(F.collect_list("starts").alias("repeats"))
+    first = windows.groupBy("hash").agg(F.min("order").alias("first"))
+    later = windows.join(first, "hash").where(F.col("order") > F.col("first"))
+    return saved(later.groupBy("number").agg(F.collect_list("at").alias("repeats")), "repeats")
+
+
+def touched_texts(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """``order``, ``text_hash`` and ``text`` of the documents in ``keys``, and of few others, once each.
+
+    A bit table of fixed size says which texts to read on, so the others are not shuffled.
+    """
+    bit = F.pmod("text_hash", F.lit(TOUCHED_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    table = np.zeros((TOUCHED_BITS // 2 ** 15, 2 ** 12), np.uint8)
+    for row in parts:
+        table[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    sent = documents.sparkSession.sparkContext.broadcast(table.ravel())
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = sent.value
+        for batch in batches:
+            at = batch["text_hash"].to_numpy() % TOUCHED_BITS
+            yield batch.filter(pa.array((table[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+
+    return keyed(documents).select("order", "text_hash", "text").mapInArrow(choose, "order long, text_hash long, text binary").dropDuplicates(
+        ["order", "text_hash"])
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -171,13 +200,14 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     do not remove each other's words.
     """
     candidates = candidate_windows(documents, window)
-    found = candidates.select("number", "text").join(repeated_windows(candidates), "number")
+    repeats = candidates.select("number", "order", "text_hash", "steps").join(repeated_windows(candidates), "number")
+    found = touched_texts(documents, repeats).join(repeats, ["order", "text_hash"]).select("number", "text", "steps", "repeats")
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, repeats in zip(batch["text"], batch["repeats"]):
-                words, starts = text.as_py().split(), repeats.values.to_numpy()
+            for text, steps, repeats in zip(batch["text"], batch["steps"], batch["repeats"]):
+                words, starts = text.as_py().split(), np.cumsum(steps.values.to_numpy())[repeats.values.to_numpy()]
                 edge = np.zeros(len(words) + 1, np.int64)
                 np.add.at(edge, starts, 1)
                 np.add.at(edge, starts + window, -1)
