@@ -68,7 +68,7 @@ def _curated_stage(spark: SparkSession, layout: DailyLayout, dataset: str) -> li
         return quality.expect_or_drop(cleansed, curate.RULES[dataset]).select(*curate.COLUMNS[dataset])
 
     writer = keyed.FirstSeenWriter(curate.KEYS[dataset], layout.table(f"silver_{dataset}"),
-                                   f"{layout.checkpoints}/silver_{dataset}_keys", curated)
+                                   f"{layout.checkpoints}/silver_{dataset}_keys", curated, by_arrival=True)
     stream = tables.stream_appended(spark, layout.table(f"bronze_{dataset}"))
     keyed.run_first_seen(stream, writer, f"{layout.checkpoints}/silver_{dataset}")
     return [FlowEvent(f"silver_{dataset}", datetime.now(), b["rows"], b["dropped"])
@@ -121,7 +121,7 @@ def run_once(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout,
             events.append(FlowEvent(f"gold_{name}", datetime.now(), n))
         runs.star_refresh(spark, layout.warehouse).collect()
     except Exception as err:
-        events.append(FlowEvent("run", datetime.now(), 0, failed=True, error=str(err)[:2000]))
+        events.append(FlowEvent("run", datetime.now(), 0, failed=True, error=str(err)))
         _append_events(spark, layout, events)
         raise
     _append_events(spark, layout, events)

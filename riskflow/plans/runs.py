@@ -21,10 +21,6 @@ from riskflow.sources.landed import read_landed, read_table
 
 DATASETS = ("transactions", "merchants", "users")
 
-# Broadcast the KPI side of the fact join only below this many rows; above
-# it both sides are shuffled on the join keys.
-KPI_BROADCAST_MAX_ROWS = 2_000_000
-
 COUNT_SCHEMA = "table_name string, row_count bigint"
 METRICS_SCHEMA = ("dataset string, rule string, input_records bigint, failed_records bigint, "
                   "dropped_records bigint, output_records bigint")
@@ -133,8 +129,6 @@ def star_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
     write_replaced(star.dim_merchant(merchants), warehouse, "dim_merchant")
     write_replaced(star.dim_user(users), warehouse, "dim_user")
     kpis = tables.read_snapshot(spark, _path(warehouse, "risk_kpis"))
-    if kpis.count() <= KPI_BROADCAST_MAX_ROWS:
-        kpis = F.broadcast(kpis)
     write_replaced(star.fact_transactions(tx, kpis), warehouse, "fact_transactions")
     views = {name: tables.read_snapshot(spark, _path(warehouse, name))
              for name in ("dim_channel", "dim_date", "dim_merchant", "dim_user", "fact_transactions")}

@@ -27,6 +27,13 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished file or folder to ``target``, which must not exist."""
+    fs, p = _path(spark, source)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not publish {target}")
+
+
 def remove_file(spark: SparkSession, path: str) -> None:
     """Delete one file; callers pass only files their own run created."""
     fs, p = _path(spark, path)

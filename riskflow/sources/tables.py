@@ -48,7 +48,8 @@ def read_appended(spark: SparkSession, table_path: str) -> DataFrame:
 def stream_appended(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of an appended table's rows, each once across the reader's restarts."""
     schema = read_appended(spark, table_path).schema
-    reader = spark.readStream.schema(schema)
+    # Without this option files much older than the newest one are skipped.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path)
