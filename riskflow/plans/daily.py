@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskflow.operators import curate, quality, quarantine
 from riskflow.plans import runs
 from riskflow.sources import fs, tables
+from riskflow.sources.files import IngestResult, SchemaDriftError
 from riskflow.streaming import keyed, runner
 from riskflow.streaming.events import FlowEvent, append_events
 
@@ -89,6 +90,10 @@ def _quarantine_stage(spark: SparkSession, layout: DailyLayout) -> list[FlowEven
     return events
 
 
+def _bronze_events(results: list[IngestResult]) -> list[FlowEvent]:
+    return [FlowEvent(f"bronze_{r.source}", datetime.now(), b["rows"]) for r in results for b in r.batches]
+
+
 def _append_events(spark: SparkSession, layout: DailyLayout, events: list[FlowEvent]) -> None:
     append_events(spark, layout.event_log, layout.pipeline_name, events)
 
@@ -111,9 +116,13 @@ def run_once(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout,
     result = RunResult()
     events: list[FlowEvent] = []
     try:
-        for r in runs.bronze_run(spark, descriptors, layout.warehouse, layout.checkpoints,
-                                 layout.landing_root, max_files_per_trigger):
-            events += [FlowEvent(f"bronze_{r.source}", datetime.now(), b["rows"]) for b in r.batches]
+        try:
+            loaded = runs.bronze_run(spark, descriptors, layout.warehouse, layout.checkpoints,
+                                     layout.landing_root, max_files_per_trigger)
+        except SchemaDriftError as err:
+            events += _bronze_events(err.results)
+            raise
+        events += _bronze_events(loaded)
         for ds in runs.DATASETS:
             events += _curated_stage(spark, layout, ds)
         events += _quarantine_stage(spark, layout)

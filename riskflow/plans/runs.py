@@ -54,10 +54,16 @@ def bronze_run(spark: SparkSession, descriptors: DataFrame, bronze_root: str, ch
 
     All descriptors are validated first, so an unsupported active format
     fails the run before anything is written; inactive sources are never read.
+    Files refused for a changed header fail the run after all sources were loaded.
     """
     sources = [with_landing_root(s, landing_root) for s in active_sources(descriptors)]
-    return [files.ingest(spark, s, bronze_root, checkpoint_root, max_files_per_trigger)
-            for s in sources]
+    results = [files.ingest(spark, s, bronze_root, checkpoint_root, max_files_per_trigger, fail_on_refused=False)
+               for s in sources]
+    refused = [r for r in results if r.newly_refused]
+    if refused:
+        raise files.SchemaDriftError(", ".join(r.source for r in refused),
+                                     [f for r in refused for f in r.newly_refused], results)
+    return results
 
 
 def bronze_counts(spark: SparkSession, bronze_root: str, results) -> list[tuple[str, int]]:

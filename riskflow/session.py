@@ -66,6 +66,15 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def keep_progress_reports(spark: SparkSession) -> None:
+    """Let streams started from now on keep the report of every micro-batch.
+
+    Row counts are summed from these reports, of which Spark keeps only the last
+    100 by default. They take a few kilobytes each.
+    """
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(2 ** 31 - 1))
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder, unique to one run, below the shared folder."""
     base = shared_dir(spark)

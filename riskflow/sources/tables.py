@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskflow.session import keep_progress_reports
 from riskflow.sources import fs
 
 POINTER_DIR = "_versions"
@@ -26,6 +27,7 @@ POINTER_DIR = "_versions"
 def append_stream(stream: DataFrame, table_path: str, checkpoint: str,
                   available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Start appending ``stream`` to the Parquet table at ``table_path``."""
+    keep_progress_reports(stream.sparkSession)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     if query_name:

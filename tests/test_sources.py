@@ -56,6 +56,19 @@ def test_changed_header_is_refused_and_other_files_load(spark):
     assert "a_002.csv" in str(err.value)
     loaded = tables.read_appended(spark, f"{root}/bronze/bronze_tx")
     assert sorted(r.transaction_id for r in loaded.collect()) == ["T1", "T3"]
+    _csv(land, "a_004.csv", "T4,4.00,app\n")
+    later = files.ingest(spark, src, f"{root}/bronze", f"{root}/ckpt")
+    assert later.rows_added == 1 and not later.newly_refused and len(later.refused_files) == 1
+
+
+def test_every_micro_batch_is_counted(spark):
+    root = tempfile.mkdtemp(prefix="batches-")
+    for n in range(4):
+        _csv(f"{root}/landing", f"a_{n}.csv", f"T{n},1.00,web\n")
+    src = SourceDescriptor("tx", f"{root}/landing", "csv", ",", True, None)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    result = files.ingest(spark, src, f"{root}/bronze", f"{root}/ckpt", max_files_per_trigger=1)
+    assert result.rows_added == 4 and len(result.batches) == 4
 
 
 def test_json_schema_is_sorted_and_extended_after_a_run(spark):
