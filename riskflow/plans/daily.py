@@ -10,12 +10,18 @@ Every stage is incremental or idempotent, so a run can be retried or rerun:
 
 Stages run in a fixed order and a failing stage stops the later ones. The run
 appends one progress event per flow and micro-batch to the job's event log
-(the schema the monitoring reports read), holds a lock so only one run
-executes at a time, and is retried a bounded number of times.
+(the schema the monitoring reports read), also for what was written before a
+failure. It holds a lock so only one run executes at a time, and is retried a
+bounded number of times. A run that was killed stops renewing its lock, which
+the next run then passes over.
 """
 
 from __future__ import annotations
 
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -32,6 +38,9 @@ APPENDED = ("bronze_transactions", "bronze_merchants", "bronze_users", "silver_t
             "silver_merchants", "silver_users", "quarantine")
 REPLACED = ("risk_kpis", "anomalies", "channel_summary", "dim_channel", "dim_date", "dim_merchant",
             "dim_user", "fact_transactions")
+#: Seconds after which a run renews its lock, and after which a lock not renewed is void.
+LOCK_RENEWAL = 60
+LOCK_EXPIRY = 900
 
 
 class RunInProgressError(RuntimeError):
@@ -62,8 +71,11 @@ class RunResult:
     events: list[FlowEvent] = field(default_factory=list)
 
 
-def _curated_stage(spark: SparkSession, layout: DailyLayout, dataset: str) -> list[FlowEvent]:
-    """Bronze rows appended since the last run → first copy per id → cleansed, checked rows."""
+def _curated_stage(spark: SparkSession, layout: DailyLayout, dataset: str, events: list[FlowEvent]) -> None:
+    """Bronze rows appended since the last run → first copy per id → cleansed, checked rows.
+
+    Batches stored before a failure are reported in ``events`` too.
+    """
     def curated(kept: DataFrame) -> DataFrame:
         cleansed = curate.CLEANSERS[dataset](kept)
         return quality.expect_or_drop(cleansed, curate.RULES[dataset]).select(*curate.COLUMNS[dataset])
@@ -71,9 +83,10 @@ def _curated_stage(spark: SparkSession, layout: DailyLayout, dataset: str) -> li
     writer = keyed.FirstSeenWriter(curate.KEYS[dataset], layout.table(f"silver_{dataset}"),
                                    f"{layout.checkpoints}/silver_{dataset}_keys", curated, by_arrival=True)
     stream = tables.stream_appended(spark, layout.table(f"bronze_{dataset}"))
-    keyed.run_first_seen(stream, writer, f"{layout.checkpoints}/silver_{dataset}")
-    return [FlowEvent(f"silver_{dataset}", datetime.now(), b["rows"], b["dropped"])
-            for b in writer.batches]
+    try:
+        keyed.run_first_seen(stream, writer, f"{layout.checkpoints}/silver_{dataset}")
+    finally:
+        events += [FlowEvent(f"silver_{dataset}", datetime.now(), b["rows"], b["dropped"]) for b in writer.batches]
 
 
 def _quarantine_stage(spark: SparkSession, layout: DailyLayout) -> list[FlowEvent]:
@@ -115,6 +128,7 @@ def run_once(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout,
     before = _counts(spark, layout)
     result = RunResult()
     events: list[FlowEvent] = []
+    flow = "bronze_sources"
     try:
         try:
             loaded = runs.bronze_run(spark, descriptors, layout.warehouse, layout.checkpoints,
@@ -124,13 +138,17 @@ def run_once(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout,
             raise
         events += _bronze_events(loaded)
         for ds in runs.DATASETS:
-            events += _curated_stage(spark, layout, ds)
+            flow = f"silver_{ds}"
+            _curated_stage(spark, layout, ds, events)
+        flow = "silver_quarantine"
         events += _quarantine_stage(spark, layout)
+        flow = "gold_tables"
         for name, n in runs.gold_refresh(spark, layout.warehouse):
             events.append(FlowEvent(f"gold_{name}", datetime.now(), n))
+        flow = "gold_star_schema"
         runs.star_refresh(spark, layout.warehouse).collect()
     except Exception as err:
-        events.append(FlowEvent("run", datetime.now(), 0, failed=True, error=str(err)))
+        events.append(FlowEvent(flow, datetime.now(), 0, failed=True, error=str(err)))
         _append_events(spark, layout, events)
         raise
     _append_events(spark, layout, events)
@@ -140,16 +158,48 @@ def run_once(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout,
     return result
 
 
-def daily_run(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout, retries: int = 2,
-              **options) -> RunResult:
-    """Run under the job's lock, retrying a failed run at most ``retries`` times."""
-    lock = f"{layout.checkpoints.rstrip('/')}/_run.lock"
+@contextmanager
+def run_lock(spark: SparkSession, layout: DailyLayout) -> Iterator[None]:
+    """Hold the job's lock, renewing it until the block ends.
+
+    Locks that were not renewed for ``LOCK_EXPIRY`` seconds belong to killed runs:
+    they stay where they are, and the next free name is taken.
+    """
     fs.mkdirs(spark, layout.checkpoints)
+    first = lock = f"{layout.checkpoints.rstrip('/')}/_run.lock"
+    passed = 0
+    while (renewed := fs.modified(spark, lock)) is not None:
+        if time.time() - renewed < LOCK_EXPIRY:
+            raise RunInProgressError(f"another run holds {lock}")
+        passed += 1
+        lock = f"{first}.{passed}"
     try:
         fs.write_text(spark, lock, datetime.now().isoformat())
     except Exception as err:
         raise RunInProgressError(f"another run holds {lock}") from err
+    ended = threading.Event()
+
+    def renew() -> None:
+        while not ended.wait(LOCK_RENEWAL):
+            try:
+                fs.overwrite_text(spark, lock, datetime.now().isoformat())
+            except Exception:  # the store may be away for a moment; the next renewal is soon enough
+                continue
+
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
     try:
+        yield
+    finally:
+        ended.set()
+        renewal.join()
+        fs.remove_file(spark, lock)
+
+
+def daily_run(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout, retries: int = 2,
+              **options) -> RunResult:
+    """Run under the job's lock, retrying a failed run at most ``retries`` times."""
+    with run_lock(spark, layout):
         attempt = 0
         while True:
             try:
@@ -158,8 +208,6 @@ def daily_run(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout,
                 attempt += 1
                 if attempt > retries:
                     raise
-    finally:
-        fs.remove_file(spark, lock)
 
 
 def table_rows(spark: SparkSession, result: RunResult) -> DataFrame:

@@ -54,6 +54,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def overwrite_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace the content of a file that the caller's own run created."""
+    fs, p = _path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def modified(spark: SparkSession, path: str) -> float | None:
+    """When a file was last written, in seconds since 1970; None if there is no such file."""
+    fs, p = _path(spark, path)
+    return fs.getFileStatus(p).getModificationTime() / 1000 if fs.exists(p) else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _path(spark, path)
     stream = fs.open(p)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskflow.plans import daily
+from riskflow.plans import daily, views
 from riskflow.sources import descriptors, fs, tables
 from riskflow.streaming import keyed, runner
 
@@ -49,6 +49,39 @@ def test_only_one_run_at_a_time(spark):
         daily.daily_run(spark, desc, layout)
 
 
+def test_a_lock_that_is_no_longer_renewed_is_passed_over(spark, monkeypatch):
+    layout = _layout(tempfile.mkdtemp(prefix="daily-stale-"))
+    fs.mkdirs(spark, layout.checkpoints)
+    stale = f"{layout.checkpoints}/_run.lock"
+    fs.write_text(spark, stale, "held by a killed run")
+    os.utime(stale, (1_700_000_000, 1_700_000_000))
+    monkeypatch.setattr(daily, "LOCK_RENEWAL", 0.05)
+    with daily.run_lock(spark, layout):
+        with pytest.raises(daily.RunInProgressError), daily.run_lock(spark, layout):
+            pass
+        taken = fs.modified(spark, f"{stale}.1")
+        time.sleep(0.5)
+        assert fs.modified(spark, f"{stale}.1") > taken
+    assert fs.exists(spark, stale) and not fs.exists(spark, f"{stale}.1")
+
+
+def test_views_show_users_as_the_reader_may_see_them(spark):
+    layout = _layout(tempfile.mkdtemp(prefix="views-"))
+    users = spark.createDataFrame([("u1", "Ana", "1", "a@example.org", "5", "PE")],
+                                  "user_id string, full_name string, document_id string, email string, phone string, country string")
+    tables.replace_table(users, layout.table("dim_user"))
+    users.write.parquet(layout.table("silver_users"))
+    users.write.parquet(layout.table("quarantine"))
+    members = spark.createDataFrame([("ingenieria", "eve"), ("riesgo", "rob")], "group_name string, principal string")
+    names = ["silver_users", "quarantine", "dim_user"]
+    seen = {}
+    for reader in ("eve", "rob", "zoe"):
+        assert views.register_views(spark, layout, members, reader) == [n for n in names if reader == "eve" or n != "quarantine"]
+        assert spark.catalog.tableExists("quarantine") == (reader == "eve")
+        seen[reader] = [[r.full_name for r in spark.sql(f"SELECT full_name FROM {t}").collect()] for t in ("silver_users", "dim_user")]
+    assert seen == {"eve": [["Ana"]] * 2, "rob": [["***MASKED***"]] * 2, "zoe": [[], []]}
+
+
 def _landing(folder: str, files: int) -> None:
     os.makedirs(folder, exist_ok=True)
     for i in range(files):
