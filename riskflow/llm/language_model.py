@@ -1,18 +1,21 @@
 """Language-model scores from a weighted backoff automaton.
 
-Counts cover every training token. N-grams that make up at least a fixed share
-of all tokens become arcs between states; a state without an arc for the next
-word hands over to its shorter context by a weighted failure arc. That share
-bounds the automaton, so it can be sent to every executor; words rarer than
-``WORD_SHARE`` get their root weight by a join with the full vocabulary instead.
+States are contexts. A word that was seen after a context follows an arc; any
+other word hands over to the shorter context by a weighted failure arc. Every
+word and every n-gram seen ``MIN_COUNT`` times or more counts, however large the
+corpus is, so the automaton is a stored table and is never gathered.
+
+An arc's weight is stored as its gain over the failure path. The weight of a
+text's path is then the sum of the weights of the n-grams in it, which a join
+looks up. Frequent n-grams are sent to every executor, so that no join key is hot.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from math import log10
+from dataclasses import dataclass
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,9 @@ from pyspark.sql import functions as F
 from riskflow.llm.shared import saved
 from riskflow.sources.landed import read_table
 
-#: Share of all tokens that a word needs to be held by the automaton (at most 1 / share words).
+#: Occurrences that an n-gram of two or more words needs to have an arc; words need one.
+MIN_COUNT = 2
+#: Share of all tokens from which a word's weight is sent to every executor instead of joined (at most 1 / share words).
 WORD_SHARE = 1e-6
 #: The same for an n-gram of two or more words.
 GRAM_SHARE = 1e-5
@@ -31,8 +36,10 @@ ORDER = 3
 DISCOUNT = 0.5
 #: The token after a text's last word; no word is empty. It is also the context of a first word.
 END = b""
-#: Distinct words or n-grams that a task holds before it passes their counts on.
+#: Distinct words, or n-grams, that a task holds at a time.
 HELD = 1_000_000
+#: Texts that are split into words at a time.
+TEXTS = 500
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -40,192 +47,115 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-@dataclass
-class Automaton:
-    """States are contexts: 0 is the root, then frequent n-grams. All weights are log10."""
-
-    words: dict[bytes, int]
-    root_weight: list[float]
-    root_next: list[int]
-    arcs: dict[tuple[int, int], tuple[float, int]] = field(default_factory=dict)
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    failure: list[int] = field(default_factory=lambda: [0])
-
-    def step(self, state: int, word: int) -> tuple[float, int]:
-        """Weight and next state for a held word."""
-        weight = 0.0
-        while state:
-            arc = self.arcs.get((state, word))
-            if arc:
-                return weight + arc[0], arc[1]
-            weight += self.backoff[state]
-            state = self.failure[state]
-        return weight + self.root_weight[word], self.root_next[word]
-
-    def traverse(self, text: list[bytes]) -> tuple[float, float, list[bytes]]:
-        """One pass over the tokens: log10 probability and its unigram part, both without the root
-        weight of words that are not held, and those words."""
-        total = base = 0.0
-        rare = []
-        state = self.root_next[self.words[END]] if END in self.words else 0
-        find, arcs, backoff, failure = self.words.get, self.arcs.get, self.backoff, self.failure
-        root_weight, root_next = self.root_weight, self.root_next
-        for token in text:
-            word = find(token)
-            while state:
-                arc = arcs((state, word))
-                if arc:
-                    break
-                total += backoff[state]
-                state = failure[state]
-            if word is None:
-                rare.append(token)
-                continue
-            base += root_weight[word]
-            if state:
-                total += arc[0]
-                state = arc[1]
-            else:
-                total += root_weight[word]
-                state = root_next[word]
-        return total, base, rare
+class WordKeys(dict):
+    """64-bit key of each word."""
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > HELD:
+            self.clear()
+        key = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return key
 
-@dataclass
-class Model:
-    """A fitted model: the stored ``vocabulary`` (``word``, ``n``), its totals and the automaton."""
 
-    vocabulary: DataFrame
-    n_tokens: int
-    n_words: int
-    automaton: Automaton
+def turn(size: int) -> int:
+    """Bits that a context's key is rotated by in n-grams of ``size`` words; it differs so that shared words don't cancel out."""
+    return 19 * (size - 2) + 1
+
 
-    def root_weight(self, count: Column) -> Column:
-        return F.log10((count + 1) / F.lit(float(self.n_tokens + self.n_words + 1)))
+def gram_key(context: Column, shorter: Column, size: int) -> Column:
+    """Key of an n-gram from those of the n-grams without its last and without its first word."""
+    left = turn(size)
+    return F.shiftleft(context, left).bitwiseOR(F.shiftrightunsigned(context, 64 - left)).bitwiseXOR(shorter)
 
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over all tokens of all texts."""
+def grams(texts: list[list[bytes]], keys: WordKeys, order: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each size up to ``order``: ``gram``, ``context``, ``shorter`` and the text's number for every n-gram.
+
+    An n-gram may begin with the end token but not pass over one.
+    """
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    gram = np.fromiter(map(keys.__getitem__, chain.from_iterable(texts)), np.int64, lengths.sum())
+    text = np.repeat(np.arange(len(texts)), lengths)
+    place = np.arange(len(gram)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    yield gram, np.zeros_like(gram), gram, text
+    for size in range(2, order + 1):
+        context, shorter, left = np.concatenate([[keys[END]], gram[:-1]]), gram, turn(size)
+        high = context.view(np.uint64)
+        gram = ((high << np.uint64(left)) | (high >> np.uint64(64 - left))).view(np.int64) ^ shorter
+        whole = place >= size - 2
+        yield gram[whole], context[whole], shorter[whole], text[whole]
+
+
+def count_grams(documents: DataFrame, order: int) -> DataFrame:
+    """``size``, ``context``, ``shorter`` and ``n`` of every n-gram of all texts; a word is its own ``shorter``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def passed_on(held: Counter) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(held, pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
+        def passed_on(size: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            gram, context, shorter = map(np.concatenate, zip(*parts))
+            _, first, n = np.unique(gram, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), size, np.int32)), pa.array(context[first]), pa.array(shorter[first]),
+                                               pa.array(n.astype(np.int64))], ["size", "context", "shorter", "n"])
 
-        held: Counter = Counter()
+        keys, held, n_held = WordKeys(), [[] for _ in range(order)], 0
         for batch in batches:
-            for text in batch["text"]:
-                held.update(tokens(text.as_py()))
-                if len(held) > HELD:
-                    yield passed_on(held)
-                    held.clear()
-        yield passed_on(held)
+            for start in range(0, len(batch), TEXTS):
+                texts = [tokens(text.as_py()) for text in batch["text"][start:start + TEXTS]]
+                for parts, found in zip(held, grams(texts, keys, order)):
+                    parts.append(found[:3])
+                n_held += sum(map(len, texts))
+                if n_held > HELD:
+                    yield from map(passed_on, range(1, order + 1), held)
+                    held, n_held = [[] for _ in range(order)], 0
+        if n_held:
+            yield from map(passed_on, range(1, order + 1), held)
 
-    parts = documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "word binary, n long")
-    return parts.groupBy("word").agg(F.sum("n").alias("n"))
+    parts = documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "size int, context long, shorter long, n long")
+    return parts.groupBy("size", "context", "shorter").agg(F.sum("n").alias("n"))
 
 
-def gram_ends(words: np.ndarray, end: int, size: int, levels: list[np.ndarray]) -> np.ndarray:
-    """Keys of the n-grams one word longer than the last level that end at each token, or -1.
+@dataclass
+class Model:
+    """A fitted model: the totals and the stored ``weights``.
 
-    ``words`` holds word numbers, -1 for words not held. A key is the number of
-    the n-gram without its last word times ``size`` plus that word; an n-gram may
-    begin with the end token but not pass over one.
+    ``weights`` has ``gram`` (its key), ``size``, ``n``, ``base`` (log10 of a word's count plus one, else 0)
+    and ``gain``: what the n-gram adds to a text's log10 probability beyond its words' own.
     """
-    number, keys = words, words
-    for depth, level in enumerate([*levels, None]):
-        before = np.concatenate([[-1], number[:-1]])
-        if depth:
-            before[1:][words[:-1] == end] = -1
-        keys = np.where((before >= 0) & (words >= 0) & (number >= 0), before * size + words, -1)
-        if level is not None:
-            at = np.minimum(np.searchsorted(level, keys), max(0, len(level) - 1))
-            number = np.where(level[at] == keys, at, -1) if len(level) else np.full(len(keys), -1)
-    return keys
-
-
-def count_grams(documents: DataFrame, words: dict[bytes, int], levels: list[np.ndarray]) -> DataFrame:
-    """``gram`` (a key of ``gram_ends``) and ``n`` for n-grams whose shorter parts are all held."""
-    sent = documents.sparkSession.sparkContext.broadcast((words, levels))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, levels = sent.value
-        end = number[END]
 
-        def passed_on(parts: list[np.ndarray]) -> pa.RecordBatch:
-            grams, n = np.unique(np.concatenate([*parts, np.empty(0, np.int64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(grams, pa.int64()), pa.array(n, pa.int64())], ["gram", "n"])
-
-        parts, size = [], 0
-        for batch in batches:
-            stream = [end]
-            for text in batch["text"]:
-                stream += [number.get(word, -1) for word in tokens(text.as_py())]
-            keys = gram_ends(np.array(stream, np.int64), end, len(number), levels)
-            parts.append(keys[keys >= 0])
-            size += len(parts[-1])
-            if size > 4 * HELD:
-                yield passed_on(parts)
-                parts, size = [], 0
-        yield passed_on(parts)
+    weights: DataFrame
+    n_tokens: int
+    n_words: int
+    order: int
 
-    parts = documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "gram long, n long")
-    return parts.groupBy("gram").agg(F.sum("n").alias("n"))
+    def unseen(self) -> float:
+        """Log10 probability of a word that the training texts don't have, from word counts alone."""
+        return -float(np.log10(self.n_tokens + self.n_words + 1))
 
 
 def fit(documents: DataFrame, order: int = ORDER) -> Model:
-    """Learn from every row of ``documents`` (null texts count as empty)."""
-    vocabulary = saved(count_words(documents), "vocabulary")
-    n_tokens, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    held = vocabulary.where(F.col("n") >= WORD_SHARE * n_tokens).orderBy(F.desc("n"), "word").collect()
-    counts = [row.n for row in held]
-    weights = [log10((n + 1) / (n_tokens + n_words + 1)) for n in counts]
-    automaton = Automaton({bytes(row.word): k for k, row in enumerate(held)}, weights, [0] * len(held))
-    if not held:
-        return Model(vocabulary, n_tokens, n_words, automaton)
-
-    contexts = sum(n >= GRAM_SHARE * n_tokens for n in counts)
-    words = {word: k for word, k in automaton.words.items() if k < contexts or word == END}
-    if automaton.words[END] >= contexts:  # texts so long that their ends are rare: no states
-        return Model(vocabulary, n_tokens, n_words, automaton)
-    for k in range(contexts):
-        automaton.root_next[k] = k + 1
-    automaton.backoff += [0.0] * contexts
-    automaton.failure += [0] * contexts
-    states, seen, levels = list(range(1, contexts + 1)), counts[:contexts], []
+    """Learn from every row of ``documents`` (null texts count as empty), with absolute discounting."""
+    counts = saved(count_grams(documents, order).where((F.col("size") == 1) | (F.col("n") >= MIN_COUNT)), "counts")
+    words = counts.where("size = 1")
+    n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    model = Model(counts, n_tokens, n_words, order)
+    base = F.log10(F.col("n") + 1)
+    below = words.select(F.col("shorter").alias("gram"), "size", "n", base.alias("base"), (base + model.unseen()).alias("weight"), F.lit(0.0).alias("gain"))
+    levels = []
     for size in range(2, order + 1):
-        found = count_grams(documents, words, levels).where(F.col("n") >= GRAM_SHARE * n_tokens).orderBy("gram").collect()
-        states, seen = add_arcs(automaton, contexts, states, seen, [(r.gram, r.n) for r in found], size < order)
-        levels.append(np.array([r.gram for r in found], np.int64))
-    return Model(vocabulary, n_tokens, n_words, automaton)
-
-
-def add_arcs(automaton: Automaton, size: int, states: list[int], seen: list[int], grams: list[tuple[int, int]],
-             extend: bool) -> tuple[list[int], list[int]]:
-    """Add the arcs of one n-gram length with absolute discounting, and the failure weights of their contexts.
-
-    ``states`` and ``seen`` give the state and count of each shorter n-gram. With
-    ``extend`` every new n-gram also becomes a state, unless it ends a text.
-    """
-    end, following = automaton.words[END], {}
-    for gram, n in grams:
-        following.setdefault(gram // size, []).append((gram % size, n))
-    new_states, new_arcs = [], []
-    for context, words in following.items():
-        state = states[context]
-        shorter = automaton.failure[state]
-        kept = lower = 0.0
-        for word, n in words:
-            weight, target = automaton.step(shorter, word)
-            share = (n - DISCOUNT) / seen[context]
-            kept, lower = kept + share, lower + 10 ** weight
-            if extend and word != end:
-                automaton.backoff.append(0.0)
-                automaton.failure.append(target)
-                target = len(automaton.backoff) - 1
-            new_states.append(target)
-            new_arcs.append(((state, word), (log10(share), target)))
-        automaton.backoff[state] = log10(max(1 - kept, 1e-9) / max(1 - lower, 1e-9))
-    automaton.arcs.update(new_arcs)
-    return new_states, [n for _, n in grams]
+        found = saved(counts.where(F.col("size") == size).join(below.select(F.col("gram").alias("shorter"), F.col("weight").alias("lower")), "shorter"), "grams")
+        sums = found.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("kept"), F.sum(F.pow(F.lit(10.0), "lower")).alias("taken"))
+        left = F.log10(F.greatest(1 - F.col("kept") / F.col("seen"), F.lit(1e-9)) / F.greatest(1 - F.col("taken"), F.lit(1e-9)))
+        contexts = saved(below.select(F.col("gram").alias("context"), F.col("n").alias("seen")).join(sums, "context").select(
+            "context", "seen", left.alias("backoff")), "contexts")
+        levels.append(below.join(contexts.select(F.col("context").alias("gram"), "backoff"), "gram", "left").select(
+            "gram", "size", "n", "base", (F.col("gain") + F.coalesce("backoff", F.lit(0.0))).alias("gain")))
+        weight = F.log10((F.col("n") - DISCOUNT) / F.col("seen"))
+        below = saved(found.join(contexts, "context").select(
+            gram_key(F.col("context"), F.col("shorter"), size).alias("gram"), "size", "n", F.lit(0.0).alias("base"), weight.alias("weight"),
+            (weight - F.col("backoff") - F.col("lower")).alias("gain")), "arcs")
+    weights = below.drop("weight")
+    for level in levels:
+        weights = weights.union(level)
+    model.weights = saved(weights, "weights")
+    return model
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
@@ -235,29 +165,44 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     counts alone; ``n_known`` tokens occur in the training texts. Null and empty
     texts consist of the end token.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(model.automaton)
+    frequent = F.col("n") >= F.when(F.col("size") == 1, WORD_SHARE).otherwise(GRAM_SHARE) * model.n_tokens
+    sent = model.weights.where(frequent).orderBy("gram").select("gram", "base", "gain").toArrow()
+    sent = documents.sparkSession.sparkContext.broadcast([sent[name].to_numpy() for name in sent.column_names])
+    order = model.order
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, number = sent.value, TaskContext.get().partitionId() << 40
+        (held, bases, gains), keys, number = sent.value, WordKeys(), TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts = [tokens(text.as_py()) for text in batch["text"]]
-            totals, bases, rare = zip(*map(automaton.traverse, texts)) if texts else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(range(number, number + len(texts)), pa.int64()), pa.array(map(len, texts), pa.int64()),
-                 pa.array(totals, pa.float64()), pa.array(bases, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
-                ["row", "number", "n_tokens", "total", "base", "rare"])
-            number += len(texts)
+            for start in range(0, len(batch), TEXTS):
+                part = batch.slice(start, TEXTS)
+                texts = [tokens(text.as_py()) for text in part["text"]]
+                known, base, gain, rest = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts)), []
+                for size, (gram, _, _, text) in enumerate(grams(texts, keys, order), 1):
+                    at = np.minimum(np.searchsorted(held, gram), max(0, len(held) - 1))
+                    hit = held[at] == gram if len(held) else np.zeros(len(gram), bool)
+                    rest.append((text[~hit], gram[~hit]))
+                    text, at = text[hit], at[hit]
+                    known += np.bincount(text, minlength=len(texts)) * (size == 1)
+                    base += np.bincount(text, bases[at], len(texts))
+                    gain += np.bincount(text, gains[at], len(texts))
+                text, gram = map(np.concatenate, zip(*rest))
+                ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(texts)))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part["row"], pa.array(range(number, number + len(texts)), pa.int64()), pa.array(map(len, texts), pa.int64()), pa.array(known),
+                     pa.array(base), pa.array(gain), pa.ListArray.from_arrays(pa.array(ends), pa.array(gram[np.argsort(text, kind="stable")]))],
+                    ["row", "number", "n_tokens", "known", "base", "gain", "rest"])
+                number += len(texts)
 
     rows = documents.select(F.struct(*(c for c in documents.columns if c != "text")).alias("row"), F.col("text").cast("binary").alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    done = saved(rows.mapInArrow(run, f"row {kind}, number long, n_tokens long, total double, base double, rare array<binary>"), "scored")
-    words = done.select("number", F.explode("rare").alias("word")).join(model.vocabulary, "word", "left")
-    weight = model.root_weight(F.coalesce("n", F.lit(0)))
-    rest = words.groupBy("number").agg(F.sum(weight).alias("weight"), F.sum(F.col("n").isNull().cast("long")).alias("unknown"))
-    weight = F.coalesce("weight", F.lit(0.0))
-    return done.drop("rare").join(rest, "number", "left").select(
-        "row", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        (F.col("base") + weight).alias("base_score"), (F.col("total") + weight).alias("score"))
+    done = saved(rows.mapInArrow(run, f"row {kind}, number long, n_tokens long, known long, base double, gain double, rest array<long>"), "scored")
+    weights = model.weights.where(~frequent).select("gram", "size", F.col("base").alias("more_base"), F.col("gain").alias("more_gain"))
+    more = done.select("number", F.explode("rest").alias("gram")).join(weights, "gram").groupBy("number").agg(
+        F.count_if(F.col("size") == 1).alias("more_known"), F.sum("more_base").alias("more_base"), F.sum("more_gain").alias("more_gain"))
+    base = F.col("n_tokens") * model.unseen() + F.col("base") + F.coalesce("more_base", F.lit(0.0))
+    return done.drop("rest").join(more, "number", "left").select(
+        "row", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), base.alias("base_score"),
+        (base + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

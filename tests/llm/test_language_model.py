@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from functools import cache
 from math import isclose, log10
 
 from riskflow.llm import language_model
@@ -40,16 +41,48 @@ def test_base_scores_are_exact_and_context_helps(spark, tmp_path, monkeypatch):
 
 
 def test_each_state_is_a_distribution(spark):
-    table = spark.createDataFrame(made_up_texts(60), "doc_id long, text string")
+    """Scores equal those of a plain recursion over counts, whose states each sum to one."""
+    texts = made_up_texts(60)
+    table = spark.createDataFrame(texts, "doc_id long, text string")
     model = language_model.fit(table)
-    automaton, unknown = model.automaton, 1 / (model.n_tokens + model.n_words + 1)
-    assert len(automaton.words) == model.n_words and max(automaton.failure) > 0
-    for state in range(len(automaton.backoff)):
-        down, at = 0.0, state
-        while at:
-            down, at = down + automaton.backoff[at], automaton.failure[at]
-        total = sum(10 ** automaton.step(state, word)[0] for word in automaton.words.values()) + 10 ** down * unknown
-        assert isclose(total, 1, abs_tol=1e-6), state
+    split = {d: language_model.tokens((text or "").encode()) for d, text in texts}
+    counts, following = Counter(), {}
+    for words in split.values():
+        stream = [b"", *words]
+        counts.update((word,) for word in words)
+        for size in (2, 3):
+            counts.update(gram for gram in zip(*(stream[k:] for k in range(size))) if b"" not in gram[1:-1])
+    for gram, n in counts.items():
+        if len(gram) > 1 and n > 1:
+            following.setdefault(gram[:-1], []).append(gram[-1])
+    n_tokens, vocabulary = sum(map(len, split.values())), [gram[0] for gram in counts if len(gram) == 1]
+    assert (model.n_tokens, model.n_words) == (n_tokens, len(vocabulary))
+
+    @cache
+    def backoff(context):
+        kept = following.get(context, [])
+        return (1 - sum(chance(context, word) for word in kept)) / (1 - sum(chance(context[1:], word) for word in kept))
+
+    def chance(context, word):
+        n = counts[*context, word]
+        if not context:
+            return (n + 1) / (n_tokens + len(vocabulary) + 1)
+        return (n - 0.5) / counts[context] if n > 1 else backoff(context) * chance(context[1:], word)
+
+    for context in following:
+        assert isclose(sum(chance(context, word) for word in [*vocabulary, b"never seen"]), 1, abs_tol=1e-6), context
+    for r in language_model.score(table, model).collect():
+        stream = [b"", *split[r.row.doc_id]]
+        expected = sum(log10(chance(tuple(stream[max(0, k - 2):k]), stream[k])) for k in range(1, len(stream)))
+        assert isclose(r.score, expected, rel_tol=1e-9, abs_tol=1e-6), r.row.doc_id
+
+
+def test_pairs_count_however_large_the_corpus_is(spark):
+    """A pair seen three times among 600,000 tokens, and texts too long for their ends to be frequent."""
+    rows = [(n, "filler " * 200_000 + "rare pair") for n in range(3)]
+    model = language_model.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = language_model.score(spark.createDataFrame([(1, "rare pair")], "doc_id long, text string"), model).first()
+    assert found.n_known == 3 and found.score > found.base_score + 5
 
 
 def test_empty_table(spark):
