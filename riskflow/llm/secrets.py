@@ -1,8 +1,9 @@
 """Secret scanning with a random forest that removes false findings.
 
-Every long run of letters and digits is a candidate. The forest judges it by
-its length, changes between kinds of characters, how much of it is dictionary
-words, whether it stands in a path, and the words next to it.
+Every long run of letters and digits is a candidate. The forest judges each of
+its occurrences by its length, changes between kinds of characters, how much of
+it is dictionary words, whether it stands in a path, and the words on either
+side; the string counts as what its most suspicious occurrence is.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from riskflow.llm.shared import saved
 from riskflow.sources.landed import read_table
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}+={0,2}"
-#: Characters before a candidate that its neighbouring words are read from.
-BEFORE = 40
+#: Characters before and after a candidate that its neighbouring words are read from.
+NEAR = 40
+#: Groups of a candidate's pattern: the text before it, the candidate and the text after it.
+GROUPS = ["before", "finding", "after"]
+BEFORE, AFTER = rf"(?<=(\A.{{0,{NEAR - 1}}}|.{{{NEAR}}}))", rf"(?=(.{{0,{NEAR}}}))"
+CANDIDATE = rf"(?s)(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/_.-]{{16}}){BEFORE}([A-Za-z0-9+/_.-]{{16,}}+={{0,2}}){AFTER}"
 #: Candidates that the forest is trained on at most, each in several contexts.
 FIT_FINDINGS = 2_000
 SECRET_SCORE = 0.5
@@ -30,14 +34,13 @@ KEY = ["doc_id", "text_hash"]
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``finding`` and the text ``before`` it, one row per distinct string of a document."""
-    found = F.filter(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))), lambda c: c.rlike("[0-9]"))
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.explode(found).alias("finding"))
-    at = F.instr(F.col("text"), F.col("finding"))
-    return rows.select(*KEY, "finding", F.substring("text", F.greatest(F.lit(1), at - BEFORE), F.least(F.lit(BEFORE), at - 1)).alias("before"))
+    """``doc_id``, ``text_hash``, ``finding`` and the text ``before`` and ``after`` it, one row per occurrence."""
+    parts = [F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(k)).alias(name) for k, name in enumerate(GROUPS, 1)]
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), *parts).select(*KEY, F.inline(F.arrays_zip(*GROUPS)))
+    return rows.where(F.col("finding").rlike("[0-9]"))
 
 
-def features(finding: Column, before: Column) -> Column:
+def features(finding: Column, before: Column, after: Column) -> Column:
     """The forest's input as a vector."""
     size = F.length(finding).cast("double")
 
@@ -45,12 +48,14 @@ def features(finding: Column, before: Column) -> Column:
         return (size - F.length(F.regexp_replace(F.lower(finding), pattern, ""))) / size
 
     changes = F.regexp_count(finding, F.lit("(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])")) / size
-    near = F.lower(before)
+    near, behind = F.lower(before), F.lower(after)
     return array_to_vector(F.array(
         size, changes.cast("double"), share("[0-9]"), share("[a-f0-9]"), share("[^a-z0-9]"), share("|".join(DICTIONARY)),
         (before.rlike(r"(://|/|\\)\S*$") | finding.rlike("/.*/")).cast("double"),
         near.rlike(rf"({SECRET_WORDS})\S*\W{{0,5}}$").cast("double"), near.rlike(rf"({PUBLIC_WORDS})\S*\W{{0,5}}$").cast("double"),
-        before.rlike(r"[=:]\s*[\"']?$").cast("double")))
+        before.rlike(r"[=:]\s*[\"']?$").cast("double"),
+        behind.rlike(rf"^\W{{0,3}}(is|as|for)\W(\w+\W){{0,2}}\w*({SECRET_WORDS})").cast("double"),
+        behind.rlike(rf"^\W{{0,3}}(is|as|for)\W(\w+\W){{0,2}}\w*({PUBLIC_WORDS})").cast("double")))
 
 
 def labelled_findings(found: DataFrame) -> DataFrame:
@@ -61,25 +66,28 @@ def labelled_findings(found: DataFrame) -> DataFrame:
     words joined by punctuation) are false findings in either place.
     """
     picked = found.select("finding").distinct().orderBy(F.xxhash64("finding")).limit(FIT_FINDINGS)
-    contexts = [(1, 'token = "'), (1, "api_key: "), (1, "password="), (1, "Authorization: Bearer "), (1, "client secret '"),
-                (0, "commit "), (0, "checksum: "), (0, "sha256="), (0, "https://host.example/files/"), (0, "uuid = \""), (0, "order number "), (0, "of the ")]
-    shown = F.explode(F.array(*(F.struct(F.lit(label).alias("label"), F.lit(before).alias("before")) for label, before in contexts)))
+    contexts = [(1, 'token = "', '"'), (1, "api_key: ", ""), (1, "password=", ""), (1, "Authorization: Bearer ", ""), (1, "client secret '", "'"),
+                (1, "use ", " as the password"), (1, "and ", " is my token"),
+                (0, "commit ", ""), (0, "checksum: ", ""), (0, "sha256=", ""), (0, "https://host.example/files/", ""), (0, "uuid = \"", '"'),
+                (0, "order number ", ""), (0, "of the ", ""), (0, "and ", " is the checksum")]
+    shown = F.explode(F.array(*(F.struct(*(F.lit(value).alias(name) for value, name in zip(context, ["label", "before", "after"]))) for context in contexts)))
     shapeless = F.col("finding").rlike(r"^[0-9.+_=/-]+$|^[a-z]+([./_-][a-z]+)+[0-9]*$")
     return picked.select("finding", shown.alias("c")).select(
-        "finding", "c.before", F.when(shapeless, 0).otherwise(F.col("c.label")).alias("label"))
+        "finding", "c.before", "c.after", F.when(shapeless, 0).otherwise(F.col("c.label")).alias("label"))
 
 
 def fit(labelled: DataFrame) -> RandomForestClassificationModel | None:
-    """Train on ``finding``, ``before`` and ``label`` (1: a secret); None unless both labels occur."""
+    """Train on ``finding``, ``before``, ``after`` (may be left out) and ``label`` (1: a secret); None unless both labels occur."""
+    after = F.coalesce("after", F.lit("")) if "after" in labelled.columns else F.lit("")
     rows = labelled.where("finding is not null and label in (0, 1)").select(
-        features(F.col("finding"), F.coalesce("before", F.lit(""))).alias("features"), F.col("label").cast("double").alias("label"))
+        features(F.col("finding"), F.coalesce("before", F.lit("")), after).alias("features"), F.col("label").cast("double").alias("label"))
     if rows.select("label").distinct().count() < 2:
         return None
     return RandomForestClassifier(numTrees=20, maxDepth=6, seed=1, featureSubsetStrategy="onethird").fit(rows)
 
 
 def scan(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``finding`` and ``score`` of every candidate.
+    """``doc_id``, ``text_hash``, ``finding`` and ``score`` of every candidate, the highest of its occurrences in the document.
 
     Without ``labelled`` findings the forest is trained on ``labelled_findings``.
     If it can't be trained, every candidate keeps the score 1. Null and empty
@@ -88,9 +96,9 @@ def scan(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     found = saved(candidates(documents), "candidates")
     forest = fit(saved(labelled_findings(found) if labelled is None else labelled, "labelled"))
     if forest is None:
-        return found.select(*KEY, "finding", F.lit(1.0).alias("score"))
-    judged = forest.transform(found.withColumn("features", features(F.col("finding"), F.col("before"))))
-    return judged.select(*KEY, "finding", vector_to_array("probability")[1].alias("score"))
+        return found.select(*KEY, "finding", F.lit(1.0).alias("score")).distinct()
+    judged = forest.transform(found.withColumn("features", features(*map(F.col, ["finding", "before", "after"]))))
+    return judged.groupBy(*KEY, "finding").agg(F.max(vector_to_array("probability")[1]).alias("score"))
 
 
 def by_document(findings: DataFrame) -> DataFrame:

@@ -43,3 +43,12 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert out.columns == table.columns
     assert sorted((r.secrets, r.text) for r in out.collect() if r.text) == [(5, 'token = "[SECRET]" x [SECRET]'), (6, "api_key: [SECRET]"), (8, "plain")]
     assert out.count() == 5 and secrets.redacted(table.limit(0)).count() == 0
+
+
+def test_every_occurrence_is_judged(spark):
+    """Made-up keys that first stand in a harmless place, or that only the words after them give away."""
+    keys = [made_up(n) for n in range(900, 904)]
+    rows = [(1, f"see https://a.example/x/ {keys[0]} of the page, " + "lorem ipsum " * 20 + f'token = "{keys[0]}"'), (2, f"commit {keys[1]} and later password={keys[1]}"),
+            (3, f"we took {keys[2]} as the password"), (4, f"we took {keys[3]} of the list")]
+    out = dict(secrets.redacted(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert [keys[n - 1] in out[n] for n in range(1, 5)] == [False, False, False, True]
