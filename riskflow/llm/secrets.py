@@ -1,9 +1,10 @@
 """Secret scanning with a random forest that removes false findings.
 
-Every long run of letters and digits is a candidate. The forest judges each of
-its occurrences by its length, changes between kinds of characters, how much of
-it is dictionary words, whether it stands in a path, and the words on either
-side; the string counts as what its most suspicious occurrence is.
+Every long run of letters and digits is a candidate, and so is any value assigned
+after a secret word, whatever its length and characters. The forest judges each
+occurrence by its length, changes between kinds of characters, how much of it is
+dictionary words, whether it stands in a path, and the words on either side; the
+string counts as what its most suspicious occurrence is.
 """
 
 from __future__ import annotations
@@ -30,14 +31,23 @@ DICTIONARY = ["test", "example", "sample", "user", "data", "file", "image", "pag
               "http", "www", "com", "org", "html", "json", "version", "release", "build", "src", "main", "lib", "the", "and", "for", "with"]
 SECRET_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer|signature"
 PUBLIC_WORDS = "commit|checksum|digest|sha|md5|hash|uuid|guid|etag|revision|version|trace|card|phone|isbn|order"
+#: A value after a secret word and = or :, up to its closing quote or else to the next space, without closing punctuation.
+ASSIGNED = (rf"(?is)(?=[tspacb])(?:{SECRET_WORDS})[\w.-]{{0,30}}[\"']?\s{{0,3}}(?:=>|:=|=|:)\s{{0,3}}[\"']?{BEFORE}"
+            rf"((?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"']*[^\s\"'.,;:!?)\]}}>]){AFTER}")
+#: Ends of the text before a value that is plainly assigned, not part of a sentence.
+PLAINLY = r"=\s*[\"']?$|[\"']$"
+#: Values that also occur as ordinary words or numbers.
+ORDINARY = r"^([A-Za-z]?[a-z]*|[A-Z]+|[0-9.,]+)$"
 KEY = ["doc_id", "text_hash"]
 
 
 def candidates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``finding`` and the text ``before`` and ``after`` it, one row per occurrence."""
-    parts = [F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(k)).alias(name) for k, name in enumerate(GROUPS, 1)]
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), *parts).select(*KEY, F.inline(F.arrays_zip(*GROUPS)))
-    return rows.where(F.col("finding").rlike("[0-9]"))
+    def found(pattern: str) -> DataFrame:
+        parts = [F.regexp_extract_all("text", F.lit(pattern), F.lit(k)).alias(name) for k, name in enumerate(GROUPS, 1)]
+        return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), *parts).select(*KEY, F.inline(F.arrays_zip(*GROUPS)))
+
+    return found(CANDIDATE).union(found(ASSIGNED))
 
 
 def features(finding: Column, before: Column, after: Column) -> Column:
@@ -53,7 +63,7 @@ def features(finding: Column, before: Column, after: Column) -> Column:
         size, changes.cast("double"), share("[0-9]"), share("[a-f0-9]"), share("[^a-z0-9]"), share("|".join(DICTIONARY)),
         (before.rlike(r"(://|/|\\)\S*$") | finding.rlike("/.*/")).cast("double"),
         near.rlike(rf"({SECRET_WORDS})\S*\W{{0,5}}$").cast("double"), near.rlike(rf"({PUBLIC_WORDS})\S*\W{{0,5}}$").cast("double"),
-        before.rlike(r"[=:]\s*[\"']?$").cast("double"),
+        before.rlike(r"[=:]\s*[\"']?$").cast("double"), before.rlike(PLAINLY).cast("double"), finding.rlike(ORDINARY).cast("double"),
         behind.rlike(rf"^\W{{0,3}}(is|as|for)\W(\w+\W){{0,2}}\w*({SECRET_WORDS})").cast("double"),
         behind.rlike(rf"^\W{{0,3}}(is|as|for)\W(\w+\W){{0,2}}\w*({PUBLIC_WORDS})").cast("double")))
 
@@ -62,8 +72,8 @@ def labelled_findings(found: DataFrame) -> DataFrame:
     """Labelled examples from at most ``FIT_FINDINGS`` candidates of the corpus itself.
 
     Each string is shown where a secret stands and where an identifier does, so
-    the forest has to learn the context; shapes that no secret has (digits only,
-    words joined by punctuation) are false findings in either place.
+    the forest has to learn the context. Ordinary words and numbers are secrets
+    only where they are plainly assigned; words joined by punctuation never are.
     """
     picked = found.select("finding").distinct().orderBy(F.xxhash64("finding")).limit(FIT_FINDINGS)
     contexts = [(1, 'token = "', '"'), (1, "api_key: ", ""), (1, "password=", ""), (1, "Authorization: Bearer ", ""), (1, "client secret '", "'"),
@@ -71,7 +81,8 @@ def labelled_findings(found: DataFrame) -> DataFrame:
                 (0, "commit ", ""), (0, "checksum: ", ""), (0, "sha256=", ""), (0, "https://host.example/files/", ""), (0, "uuid = \"", '"'),
                 (0, "order number ", ""), (0, "of the ", ""), (0, "and ", " is the checksum")]
     shown = F.explode(F.array(*(F.struct(*(F.lit(value).alias(name) for value, name in zip(context, ["label", "before", "after"]))) for context in contexts)))
-    shapeless = F.col("finding").rlike(r"^[0-9.+_=/-]+$|^[a-z]+([./_-][a-z]+)+[0-9]*$")
+    shapeless = F.col("finding").rlike(r"^[0-9.+_=/-]*[.+_=/-][0-9.+_=/-]*$|^[a-z]+([./_-][a-z]+)+[0-9]*$") | (
+        F.col("finding").rlike(ORDINARY) & ~F.col("c.before").rlike(PLAINLY))
     return picked.select("finding", shown.alias("c")).select(
         "finding", "c.before", "c.after", F.when(shapeless, 0).otherwise(F.col("c.label")).alias("label"))
 
@@ -125,9 +136,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"), F.size(listed).alias("n_secrets"), listed.alias("secrets"))
 
 
+def without(text: Column, secret: Column) -> Column:
+    """``text`` with ``MASK`` for a secret: a long one anywhere, a short one as a whole word, an ordinary word or number only where it is assigned."""
+    quoted = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    return F.when(F.length(secret) >= 16, F.replace(text, secret, F.lit(MASK))).when(
+        secret.rlike(ORDINARY), F.regexp_replace(text, F.concat(F.lit(r"(?<=[=:\"']\s{0,3})"), quoted), F.lit(MASK))).otherwise(
+        F.regexp_replace(text, quoted, F.lit(MASK)))
+
+
 def redacted(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """The documents, all rows and columns kept, with each secret in ``text`` replaced by ``MASK``."""
-    masked = F.aggregate(F.coalesce("secrets", F.array()), F.col("text"), lambda text, s: F.replace(text, s.finding, F.lit(MASK)))
+    masked = F.aggregate(F.coalesce("secrets", F.array()), F.col("text"), lambda text, s: without(text, s.finding))
     found = with_findings(documents.select(F.struct("*").alias("row"), "doc_id", "text"), scan(documents, labelled), F.xxhash64("text"))
     return found.select("row", masked.alias("masked")).select(
         *(F.col("masked").alias(c) if c == "text" else F.col(f"row.{c}").alias(c) for c in documents.columns))

@@ -52,3 +52,13 @@ def test_every_occurrence_is_judged(spark):
             (3, f"we took {keys[2]} as the password"), (4, f"we took {keys[3]} of the list")]
     out = dict(secrets.redacted(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert [keys[n - 1] in out[n] for n in range(1, 5)] == [False, False, False, True]
+
+
+def test_short_and_plain_values_are_found(spark):
+    """Made-up passwords that are short, have no digit, or hold unusual characters; prose around secret words stays."""
+    rows = [(1, "password=Summer2024 and Summer2024."), (2, 'api_key = "QwertzUiopAsdfghJklYxc"'), (3, "DB_PASSWORD='p@ss w\\E0rd!'"),
+            (4, "password=letmein but letmein stays"), (5, "the secret: he never came, and he said so")]
+    rows += [(n, f"token = \"{made_up(n)}\" commit {made_up(-n)} password=Winter{n}") for n in range(10, 60)]
+    out = dict(secrets.redacted(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert [out[n] for n in range(1, 6)] == ["password=[SECRET] and [SECRET].", 'api_key = "[SECRET]"', "DB_PASSWORD='[SECRET]'",
+                                             "password=[SECRET] but letmein stays", rows[4][1]]
