@@ -2,7 +2,8 @@
 
 Every record is hashed, hashes are combined over ordered offset ranges up to one
 root per archive, and two replicas are compared from the roots down: only ranges
-that differ are opened, until the damaged records are found.
+that differ are opened. A lost or shortened record moves all later ones, so the
+records in those ranges are matched by what they are before where they stand.
 """
 
 from __future__ import annotations
@@ -56,12 +57,29 @@ def tree(leaves: DataFrame) -> list[DataFrame]:
     return levels
 
 
+def paired(records: DataFrame, *keys: str) -> DataFrame:
+    """Records of both replicas with equal ``keys``, the first with the first and so on, as ``a`` and ``b`` (null without a partner)."""
+    copy = F.row_number().over(Window.partitionBy("ours", *keys).orderBy("offset")).alias("copy")
+    record = F.struct(*records.columns)
+    return records.select(*keys, copy, "ours", record.alias("record")).groupBy(*keys, "copy").agg(
+        F.any_value(F.when(F.col("ours"), F.col("record")), F.lit(True)).alias("a"), F.any_value(F.when(~F.col("ours"), F.col("record")), F.lit(True)).alias("b")
+    ).select("a", "b")
+
+
+def apart(pairs: DataFrame) -> DataFrame:
+    """The records of ``paired`` rows, one a row."""
+    return pairs.select(F.inline(F.array_compact(F.array("a", "b"))))
+
+
 def damage(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Records that differ between two replicas, each given by its ``manifest``.
 
     Returns ``archive``, ``offset``, ``length``, ``page_id``, ``digest``,
     ``other_digest`` and ``found``: changed, missing (in the second replica) or
-    added. Nothing is returned for equal or empty replicas.
+    added. Offset and length are those of the first replica, or of the second for
+    added records. A sound record that only moved is not damage. Records without
+    an id are held to be the same if they start at the same offset. Nothing is
+    returned for equal or empty replicas.
     """
     left, right = saved(ours, "manifest"), saved(theirs, "manifest")
     trees, suspect = list(zip(tree(left), tree(right))), None
@@ -74,8 +92,16 @@ def damage(ours: DataFrame, theirs: DataFrame) -> DataFrame:
         suspect = a.select(*same, "digest").join(b, same, "full").where(~F.col("digest").eqNullSafe(F.col("other")))
         suspect = saved(suspect.select("archive", F.col("range").alias("parent")), "suspect")
     a, b = (side.withColumn("parent", node(0)).join(suspect, ["archive", "parent"], "left_semi").drop("parent") for side in (left, right))
-    b = b.select("archive", "offset", F.col("length").alias("other_length"), F.col("page_id").alias("other_id"), F.col("digest").alias("other_digest"))
-    found = F.when(F.col("digest").isNull(), "added").when(F.col("other_digest").isNull(), "missing").otherwise("changed")
-    return a.join(b, ["archive", "offset"], "full").where(~F.col("digest").eqNullSafe(F.col("other_digest"))).select(
-        "archive", "offset", F.coalesce("length", "other_length").alias("length"), F.coalesce("page_id", "other_id").alias("page_id"),
-        "digest", "other_digest", found.alias("found"))
+    records = a.withColumn("ours", F.lit(True)).union(b.withColumn("ours", F.lit(False)))
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    by_id = saved(paired(apart(paired(records, "archive", "page_id", "digest").where(~both)), "archive", "page_id"), "pairs")
+    same = both & F.col("a.page_id").isNotNull()
+    by_offset = saved(paired(apart(by_id.where(~same)), "archive", "offset"), "pairs")
+    same_place = both & (F.col("a.page_id").isNull() | F.col("b.page_id").isNull())
+    alone = apart(by_offset.where(~same_place)).select(F.struct("*").alias("r"))
+    alone = alone.select(F.when(F.col("r.ours"), F.col("r")).alias("a"), F.when(~F.col("r.ours"), F.col("r")).alias("b"))
+    found = F.when(F.col("a").isNull(), "added").when(F.col("b").isNull(), "missing").otherwise("changed")
+    first = F.coalesce("a", "b")
+    return by_id.where(same).union(by_offset.where(same_place)).union(alone).select(
+        first.archive.alias("archive"), first.offset.alias("offset"), first.length.alias("length"), F.coalesce("a.page_id", "b.page_id").alias("page_id"),
+        F.col("a.digest").alias("digest"), F.col("b.digest").alias("other_digest"), found.alias("found"))

@@ -20,6 +20,16 @@ def test_finds_exactly_the_damaged_records(spark):
     assert warc.damage(ours.limit(0), ours.limit(0)).count() == 0
 
 
+def test_moved_records_are_sound(spark):
+    """The replica lost, shortened and gained records before its offsets were computed."""
+    pages = spark.createDataFrame([(n, f"http://a.example/{n}", f"<p>{n}</p>" * (1 + n % 40)) for n in range(2_000)], "page_id long, url string, html string")
+    records = warc.response_records(pages, "2024-01-01T00:00:00Z")
+    gained = records.where("page_id = 1200").withColumn("page_id", F.lit(5_000).cast("long")).withColumn("record", F.lit("made up for the test"))
+    theirs = records.where("page_id <> 5").withColumn("record", F.when(F.col("page_id") == 700, F.substring("record", 1, 90)).otherwise(F.col("record")))
+    ours, theirs = warc.manifest(records), warc.manifest(theirs.union(gained))
+    assert sorted((r.page_id, r.found) for r in warc.damage(ours, theirs).collect()) == [(5, "missing"), (700, "changed"), (5_000, "added")]
+
+
 def test_records_are_warc(spark):
     pages = spark.createDataFrame([(1, "http://a.example/", "é")], "page_id long, url string, html string")
     head, block, rest = warc.response_records(pages, "2024-01-01T00:00:00Z").first().record.split("\r\n\r\n")
