@@ -66,6 +66,13 @@ def bronze_run(spark: SparkSession, descriptors: DataFrame, bronze_root: str, ch
     return results
 
 
+def ingest_registered(spark: SparkSession, descriptors: DataFrame, bronze_root: str, checkpoint_root: str,
+                      landing_root: str | None = None) -> DataFrame:
+    """Ingest every active source (see ``bronze_run``); the active descriptors with resolved options."""
+    bronze_run(spark, descriptors, bronze_root, checkpoint_root, landing_root)
+    return resolve(descriptors)
+
+
 def bronze_counts(spark: SparkSession, bronze_root: str, results) -> list[tuple[str, int]]:
     return [(f"bronze_{r.source}", tables.read_appended(spark, r.table_path).count())
             for r in results]
@@ -184,13 +191,6 @@ def _landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {ds: read_landed(spark, root, ds) for ds in DATASETS}
 
 
-def ingest_registry(spark: SparkSession, root: str) -> DataFrame:
-    """Active descriptors with resolved options; fails on an unsupported active format."""
-    descriptors = read_table(spark, root, "source_descriptors")
-    active_sources(descriptors)
-    return resolve(descriptors)
-
-
 def silver_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     """One silver run over the landed tables as bronze; rows written per table."""
     warehouse = new_run_dir(spark, "silver-run")
