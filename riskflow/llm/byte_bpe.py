@@ -160,6 +160,13 @@ def parts(text: str) -> Iterator[str]:
     yield text[at:]
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in slices of about ``PART`` bytes, so that only little of a batch is held twice."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * PART // max(1, batch.nbytes))
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 @lru_cache(maxsize=1)
 def codec_for(rank_file: bytes) -> Codec:
     """One codec, with the words that it remembers, for all tasks of a Python worker."""
@@ -174,7 +181,7 @@ def encode(documents: DataFrame, rank_file: bytes) -> DataFrame:
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(rank_file)
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch["text"].to_pylist()
             ids = [None if text is None else found for text, found in zip(texts, codec.encode([text or "" for text in texts]))]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
@@ -183,14 +190,16 @@ def encode(documents: DataFrame, rank_file: bytes) -> DataFrame:
 
 
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
-    """``doc_id``, ``ids`` and ``data``, the UTF-8 bytes of the text, of every encoded row; null ids give null."""
+    """The rows of ``encoded`` with ``data``, the UTF-8 bytes of the text, in place of ``ids``; null ids give null."""
+    others = [name for name in encoded.columns if name != "ids"]
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(rank_file)
-        for batch in batches:
+        for batch in slices(batches):
             data = [codec.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(data, pa.binary())], ["doc_id", "ids", "data"])
+            yield pa.RecordBatch.from_arrays([*batch.select(others).columns, pa.array(data, pa.binary())], [*others, "data"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")
+    return encoded.mapInArrow(run, encoded.drop("ids").schema.add("data", "binary"))
 
 
 def default_ranks() -> bytes:
@@ -203,7 +212,7 @@ def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every stored document; digests show whether ids or texts changed between two runs."""
     ranks = default_ranks()
     documents = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return decode(encode(documents, ranks), ranks).select(
+    encoded = encode(documents, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("data", 256).alias("decoded_sha256"))
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return decode(encoded, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("data", 256).alias("decoded_sha256"))

@@ -60,11 +60,10 @@ def test_tables_with_nulls_and_repeats(spark):
     ranks = byte_bpe.default_ranks()
     docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "one two", 5), (3, "one two", 5), (None, "x", 5)],
                                  "doc_id long, text string, ids int")
-    rows = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()
-    assert sorted((r.doc_id or 0, r.data and bytes(r.data), r.ids and len(r.ids)) for r in rows if r.data) == [
-        (0, b"x", 1), (3, b"one two", 2), (3, b"one two", 2)]
-    assert [(r.ids, r.data) for r in rows if r.doc_id == 1] == [(None, None)]
-    assert [(r.ids, bytes(r.data)) for r in rows if r.doc_id == 2] == [([], b"")]
+    encoded = byte_bpe.encode(docs, ranks)
+    assert sorted((r.doc_id or 0, None if r.ids is None else len(r.ids)) for r in encoded.collect()) == [(0, 1), (1, None), (2, 0), (3, 2), (3, 2)]
+    rows = byte_bpe.decode(encoded, ranks).collect()
+    assert sorted((r.doc_id or 0, r.data and bytes(r.data)) for r in rows) == [(0, b"x"), (1, None), (2, b""), (3, b"one two"), (3, b"one two")]
     assert byte_bpe.encode(docs.limit(0), ranks).count() == 0
 
 
