@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from riskflow.functions.cleanse import MISSING_REFERENCE
+
 TOTAL_TYPE = DecimalType(28, 2)
 MEAN_TYPE = DecimalType(22, 6)
 
@@ -227,3 +229,26 @@ def merchant_risk_trend(tx: DataFrame, days: int = 7) -> DataFrame:
     previous = F.lag("tasa_reversa_7d").over(Window.partitionBy("merchant_id").orderBy("fecha"))
     change = F.round(F.col("tasa_reversa_7d") - previous, 4)
     return trend.withColumn("cambio_tasa_7d", change).select(*TREND_COLUMNS)
+
+
+def reversal_reconciliation(tx: DataFrame) -> DataFrame:
+    """Each reversal beside the transaction that it reverses.
+
+    Originals and the number of their reversals are put together first, one row
+    per reference, so each reversal meets one row however often its original was
+    reversed. Reversals without a reference join on nothing: each gets a key of its
+    own, which keeps their large number from meeting in one task.
+    """
+    reversals = tx.where("transaction_type = 'reversa'").select(
+        "transaction_id", "merchant_id", "user_id", "amount", "currency", "transaction_date", "reference_id")
+    referenced = F.col("reference_id") != MISSING_REFERENCE
+    counts = reversals.where(referenced).groupBy(F.col("reference_id").alias("original_id")).agg(F.count("*").alias("reversals_of_reference"))
+    originals = tx.select(F.col("transaction_id").alias("original_id"), F.col("merchant_id").alias("original_merchant_id"),
+                          F.col("user_id").alias("original_user_id"), F.col("transaction_type").alias("original_type"),
+                          F.col("amount").alias("original_amount"), F.col("currency").alias("original_currency"),
+                          F.col("transaction_date").alias("original_date"))
+    known = counts.join(originals, "original_id", "left")
+    key = F.when(referenced, F.col("reference_id")).otherwise(F.col("transaction_id"))
+    return reversals.withColumns({"original_id": key, "_referenced": referenced}).join(
+        known.withColumn("_referenced", F.lit(True)), ["original_id", "_referenced"], "left").select(
+        *reversals.columns, *originals.columns[1:], "reversals_of_reference")

@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.operators.risk import TOTAL_TYPE, rounded_rate
+
 FACT_COLUMNS = [
     "transaction_id", "user_id", "merchant_id", "channel", "transaction_type", "amount",
     "currency", "transaction_date", "status", "reference_id", "tasa_reversa", "score_riesgo",
@@ -107,3 +109,22 @@ def model_row_counts(views: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("vista"), "total_filas")
         counts = one if counts is None else counts.unionByName(one)
     return counts.orderBy("vista")
+
+
+def monthly_report(fact: DataFrame, dates: DataFrame, merchants: DataFrame, users: DataFrame, channels: DataFrame) -> DataFrame:
+    """Volume, amount and reversal rate per month, merchant category, user segment, channel name and currency.
+
+    The fact repeats a transaction for every currency of its merchant, channel
+    and day; its distinct transactions are counted. Where only they are read,
+    Spark leaves out the join behind the repetition.
+    """
+    columns = ["transaction_id", "user_id", "merchant_id", "channel", "transaction_type", "amount", "currency", "transaction_date"]
+    rows = (fact.select(*columns).distinct()
+            .join(dates.select(F.col("full_date").alias("transaction_date"), "anio", "mes"), "transaction_date", "left")
+            .join(merchants.select("merchant_id", "category"), "merchant_id", "left")
+            .join(users.select("user_id", "segment"), "user_id", "left")
+            .join(channels.select(F.col("channel_id").alias("channel"), "channel_name"), "channel", "left"))
+    return rows.groupBy("anio", "mes", "category", "segment", "channel_name", "currency").agg(
+        F.count("*").alias("total_transactions"), F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"),
+        F.count_if(F.col("transaction_type") == "reversa").alias("total_reversas")).withColumn(
+        "tasa_reversa", rounded_rate("total_reversas", "total_transactions"))

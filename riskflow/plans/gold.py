@@ -78,6 +78,18 @@ def fact_transactions_currency_matched(spark: SparkSession, root: str) -> DataFr
                                   match_currency=True)
 
 
+def star_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly risk figures over the star schema, users of all readers included."""
+    tx, merchants, users = (_silver(spark, root, dataset) for dataset in ("transactions", "merchants", "users"))
+    fact = star.fact_transactions(tx, risk.risk_kpis(tx, merchants))
+    return star.monthly_report(fact, star.dim_date(spark), star.dim_merchant(merchants), star.dim_user(users), star.dim_channel(tx))
+
+
+def reversal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every curated reversal with the transaction that it reverses."""
+    return risk.reversal_reconciliation(_silver(spark, root, "transactions"))
+
+
 def dim_merchant(spark: SparkSession, root: str) -> DataFrame:
     return star.dim_merchant(_silver(spark, root, "merchants"))
 
@@ -233,3 +245,22 @@ FROM (
           FROM ({_SILVER_TX}) WHERE merchant_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2)
     WINDOW w AS (PARTITION BY merchant_id ORDER BY fecha RANGE BETWEEN INTERVAL 6 DAYS PRECEDING
                  AND CURRENT ROW)))"""
+
+STAR_SCHEMA_REPORT_SQL = f"""
+SELECT *, ((20000 * total_reversas + total_transactions) // (2 * total_transactions)) / 10000.0 AS tasa_reversa
+FROM (SELECT year(t.transaction_date)::INT AS anio, month(t.transaction_date)::INT AS mes, m.category, u.segment,
+             CASE t.channel {_CHANNEL_CASE} END AS channel_name, t.currency, count(*)::BIGINT AS total_transactions,
+             CAST(sum(t.amount) AS DECIMAL(28,2)) AS total_amount,
+             count(*) FILTER (WHERE t.transaction_type = 'reversa')::BIGINT AS total_reversas
+      FROM ({_SILVER_TX}) t
+      LEFT JOIN ({_SILVER_MERCHANTS}) m ON t.merchant_id = m.merchant_id
+      LEFT JOIN ({_SILVER_USERS}) u ON t.user_id = u.user_id GROUP BY ALL)"""
+
+REVERSAL_RECONCILIATION_SQL = f"""
+WITH t AS MATERIALIZED ({_SILVER_TX})
+SELECT r.transaction_id, r.merchant_id, r.user_id, r.amount, r.currency, r.transaction_date, r.reference_id,
+       o.merchant_id AS original_merchant_id, o.user_id AS original_user_id, o.transaction_type AS original_type,
+       o.amount AS original_amount, o.currency AS original_currency, o.transaction_date AS original_date,
+       CASE WHEN r.reference_id <> 'SIN_REFERENCIA' THEN count(*) OVER (PARTITION BY r.reference_id) END AS reversals_of_reference
+FROM t r LEFT JOIN t o ON r.reference_id = o.transaction_id AND r.reference_id <> 'SIN_REFERENCIA'
+WHERE r.transaction_type = 'reversa'"""
