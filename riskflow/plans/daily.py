@@ -5,10 +5,13 @@ Every stage is incremental or idempotent, so a run can be retried or rerun:
 * bronze streams take only landing files no earlier run took;
 * curated and quarantine streams read bronze as a stream from their own
   checkpoints, so they take only bronze rows appended since their last run;
-* gold, dimensions and the fact table are replaced whole from the curated
-  tables (atomically, see ``sources.tables``).
+* gold tables and the fact table are stored by day, and only days with new
+  transactions are rebuilt (see ``plans.incremental``);
+* dimensions are replaced whole from the curated tables.
 
-Stages run in a fixed order and a failing stage stops the later ones. The run
+Stages run in a fixed order and a failing stage stops the later ones. Landing
+files refused for a changed header are left out instead: the run brings every
+table up to date with the others, and then fails naming them. The run
 appends one progress event per flow and micro-batch to the job's event log
 (the schema the monitoring reports read), also for what was written before a
 failure. It holds a lock so only one run executes at a time, and is retried a
@@ -28,7 +31,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.operators import curate, quality, quarantine
-from riskflow.plans import runs
+from riskflow.plans import incremental, runs
 from riskflow.sources import fs, tables
 from riskflow.sources.files import IngestResult, SchemaDriftError
 from riskflow.streaming import keyed, runner
@@ -66,9 +69,21 @@ class DailyLayout:
 
 @dataclass
 class RunResult:
+    """What a run did in all its attempts: rows per table, rows added, events, and what it took from the landing folders."""
+
     tables: dict[str, int] = field(default_factory=dict)
     added: dict[str, int] = field(default_factory=dict)
     events: list[FlowEvent] = field(default_factory=list)
+    ingested: list[IngestResult] = field(default_factory=list)
+    refused_files: list[str] = field(default_factory=list)
+
+
+class RefusedFilesError(RuntimeError):
+    """A run stored everything but landing files with a changed header; ``result`` says what."""
+
+    def __init__(self, result: RunResult):
+        self.result = result
+        super().__init__(f"refused {len(result.refused_files)} file(s) with a changed header: " + ", ".join(result.refused_files))
 
 
 def _curated_stage(spark: SparkSession, layout: DailyLayout, dataset: str, events: list[FlowEvent]) -> None:
@@ -117,16 +132,14 @@ def _counts(spark: SparkSession, layout: DailyLayout) -> dict[str, int]:
         if fs.exists(spark, layout.table(name)):
             found[name] = tables.read_appended(spark, layout.table(name)).count()
     for name in REPLACED:
-        if tables.current_version(spark, layout.table(name)) is not None:
+        if tables.current_version(spark, layout.table(name)):
             found[name] = tables.row_count(spark, layout.table(name))
     return found
 
 
-def run_once(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout,
-             max_files_per_trigger: int | None = None) -> RunResult:
-    """One daily run, stages in order; the first failing stage stops the rest."""
-    before = _counts(spark, layout)
-    result = RunResult()
+def run_once(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout, result: RunResult,
+             max_files_per_trigger: int | None = None) -> None:
+    """One attempt of a daily run, stages in order, added to ``result``; the first failing stage stops the rest."""
     events: list[FlowEvent] = []
     flow = "bronze_sources"
     try:
@@ -134,8 +147,10 @@ def run_once(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout,
             loaded = runs.bronze_run(spark, descriptors, layout.warehouse, layout.checkpoints,
                                      layout.landing_root, max_files_per_trigger)
         except SchemaDriftError as err:
-            events += _bronze_events(err.results)
-            raise
+            loaded = err.results
+            result.refused_files += err.files
+            events.append(FlowEvent(flow, datetime.now(), 0, failed=True, error=str(err)))
+        result.ingested += loaded
         events += _bronze_events(loaded)
         for ds in runs.DATASETS:
             flow = f"silver_{ds}"
@@ -143,19 +158,16 @@ def run_once(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout,
         flow = "silver_quarantine"
         events += _quarantine_stage(spark, layout)
         flow = "gold_tables"
-        for name, n in runs.gold_refresh(spark, layout.warehouse):
-            events.append(FlowEvent(f"gold_{name}", datetime.now(), n))
+        events += [FlowEvent(f"gold_{name}", datetime.now(), n)
+                   for name, n in incremental.refresh_gold(spark, layout.warehouse, layout.checkpoints)]
         flow = "gold_star_schema"
-        runs.star_refresh(spark, layout.warehouse).collect()
+        runs.dimension_refresh(spark, layout.warehouse)
     except Exception as err:
         events.append(FlowEvent(flow, datetime.now(), 0, failed=True, error=str(err)))
-        _append_events(spark, layout, events)
         raise
-    _append_events(spark, layout, events)
-    result.tables = _counts(spark, layout)
-    result.added = {k: v - before.get(k, 0) for k, v in result.tables.items()}
-    result.events = events
-    return result
+    finally:
+        _append_events(spark, layout, events)
+        result.events += events
 
 
 @contextmanager
@@ -198,16 +210,26 @@ def run_lock(spark: SparkSession, layout: DailyLayout) -> Iterator[None]:
 
 def daily_run(spark: SparkSession, descriptors: DataFrame, layout: DailyLayout, retries: int = 2,
               **options) -> RunResult:
-    """Run under the job's lock, retrying a failed run at most ``retries`` times."""
+    """Run under the job's lock, retrying a failed run at most ``retries`` times.
+
+    Raises ``RefusedFilesError`` after a complete run that had to leave out
+    landing files; trying again would not change them.
+    """
     with run_lock(spark, layout):
-        attempt = 0
-        while True:
+        before = _counts(spark, layout)
+        result = RunResult()
+        for left in reversed(range(retries + 1)):
             try:
-                return run_once(spark, descriptors, layout, **options)
+                run_once(spark, descriptors, layout, result, **options)
+                break
             except Exception:
-                attempt += 1
-                if attempt > retries:
+                if not left:
                     raise
+        result.tables = _counts(spark, layout)
+        result.added = {name: rows - before.get(name, 0) for name, rows in result.tables.items()}
+        if result.refused_files:
+            raise RefusedFilesError(result)
+        return result
 
 
 def table_rows(spark: SparkSession, result: RunResult) -> DataFrame:

@@ -128,24 +128,23 @@ def gold_refresh(spark: SparkSession, warehouse: str,
 
 # --- star schema -------------------------------------------------------------------------
 
-def star_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Four dimensions, then the fact table, then the row counts of the five views.
+STAR_VIEWS = ("dim_channel", "dim_date", "dim_merchant", "dim_user", "fact_transactions")
 
-    The fact reads the stored KPI table. Its row count is known from the
-    stored files, so it is broadcast only when provably small.
-    """
+
+def dimension_refresh(spark: SparkSession, warehouse: str) -> list[tuple[str, int]]:
+    """The four dimensions from the stored curated tables."""
+    tx, merchants, users = (tables.read_current(spark, _path(warehouse, f"silver_{ds}")) for ds in DATASETS)
+    return [write_replaced(star.dim_channel(tx), warehouse, "dim_channel"), write_replaced(star.dim_date(spark), warehouse, "dim_date"),
+            write_replaced(star.dim_merchant(merchants), warehouse, "dim_merchant"), write_replaced(star.dim_user(users), warehouse, "dim_user")]
+
+
+def star_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Four dimensions, then the fact table, then the row counts of the five views."""
+    dimension_refresh(spark, warehouse)
     tx = tables.read_current(spark, _path(warehouse, "silver_transactions"))
-    merchants = tables.read_current(spark, _path(warehouse, "silver_merchants"))
-    users = tables.read_current(spark, _path(warehouse, "silver_users"))
-    write_replaced(star.dim_channel(tx), warehouse, "dim_channel")
-    write_replaced(star.dim_date(spark), warehouse, "dim_date")
-    write_replaced(star.dim_merchant(merchants), warehouse, "dim_merchant")
-    write_replaced(star.dim_user(users), warehouse, "dim_user")
     kpis = tables.read_snapshot(spark, _path(warehouse, "risk_kpis"))
     write_replaced(star.fact_transactions(tx, kpis), warehouse, "fact_transactions")
-    views = {name: tables.read_snapshot(spark, _path(warehouse, name))
-             for name in ("dim_channel", "dim_date", "dim_merchant", "dim_user", "fact_transactions")}
-    return star.model_row_counts(views)
+    return star.model_row_counts({name: tables.read_snapshot(spark, _path(warehouse, name)) for name in STAR_VIEWS})
 
 
 # --- monitoring --------------------------------------------------------------------------

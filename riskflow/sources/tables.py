@@ -8,7 +8,8 @@ appended row once, even after a writer was killed mid-batch.
 *Replaced* tables (materialized views) are written whole as a new version
 folder; only after the write has finished is a pointer to it published under
 a new name. Readers resolve the newest pointer, so they see either the whole
-old version or the whole new one, never a mix.
+old version or the whole new one, never a mix. A version may keep folders of
+the one before it: tables stored by day replace only the days that changed.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskflow.session import keep_progress_reports
@@ -61,37 +63,98 @@ def _pointers(spark: SparkSession, table_path: str) -> list[str]:
     return fs.list_files(spark, f"{table_path.rstrip('/')}/{POINTER_DIR}", ".ptr")
 
 
-def current_version(spark: SparkSession, table_path: str) -> str | None:
-    """Folder of the newest published version of a replaced table."""
+def current_version(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of the newest published version of a replaced table; none if there is no version."""
     pointers = _pointers(spark, table_path)
-    if not pointers:
-        return None
-    return fs.read_text(spark, pointers[-1]).strip()
+    return fs.read_text(spark, pointers[-1]).splitlines() if pointers else []
+
+
+def versions(spark: SparkSession, table_path: str) -> int:
+    """How many versions of a replaced table were published."""
+    return len(_pointers(spark, table_path))
+
+
+def _new_folder(spark: SparkSession, base: str) -> str:
+    return f"{base}/v{versions(spark, base) + 1:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def _publish(spark: SparkSession, base: str, folders: list[str]) -> None:
+    fs.mkdirs(spark, f"{base}/{POINTER_DIR}")
+    fs.write_text(spark, f"{base}/{POINTER_DIR}/{versions(spark, base) + 1:09d}.ptr", "\n".join(folders))
 
 
 def replace_table(df: DataFrame, table_path: str) -> str:
     """Write ``df`` as a new version of the table and publish it; returns the version folder."""
-    spark = df.sparkSession
     base = table_path.rstrip("/")
-    sequence = len(_pointers(spark, base)) + 1
-    folder = f"{base}/v{sequence:09d}-{uuid.uuid4().hex[:8]}"
+    folder = _new_folder(df.sparkSession, base)
     df.write.mode("error").parquet(folder)
-    fs.mkdirs(spark, f"{base}/{POINTER_DIR}")
-    fs.write_text(spark, f"{base}/{POINTER_DIR}/{sequence:09d}.ptr", folder)
+    _publish(df.sparkSession, base, [folder])
     return folder
 
 
+def add_rows(df: DataFrame, table_path: str) -> None:
+    """Add rows to a replaced table in a new version, or to a table appended per micro-batch.
+
+    Stored rows are not written again, and streams of an appended table see the new ones.
+    """
+    spark, base = df.sparkSession, table_path.rstrip("/")
+    stored = current_version(spark, base)
+    if stored:
+        folder = _new_folder(spark, base)
+        df.write.mode("error").parquet(folder)
+        _publish(spark, base, [*stored, folder])
+        return
+    # Micro-batches are numbered from 0 on, rows added by hand downwards from -1.
+    added = sum("/batch_id=-" in folder for folder in fs.list_dirs(spark, base))
+    df.write.mode("error").parquet(f"{base}/batch_id=-{added + 1}")
+
+
+def _day_of(folder: str) -> str | None:
+    """The day that a folder of a table stored by day holds."""
+    return folder.rsplit("/_day=", 1)[1] if "/_day=" in folder else None
+
+
+def replace_days(df: DataFrame, table_path: str, day: str, days: set[str], run: int) -> None:
+    """Publish a version in which the rows of ``df`` replace those of ``days``; folders of other days stay as they are.
+
+    ``day`` names the date column; no row of ``df`` lies on another day. ``run``
+    is stored with the days written, see ``day_counts``.
+    """
+    spark, base = df.sparkSession, table_path.rstrip("/")
+    kept = [folder for folder in current_version(spark, base) if _day_of(folder) not in days]
+    folder = f"{_new_folder(spark, base)}/run={run}"
+    if not kept:  # the first folder has no rows, so that a table without any day keeps its columns
+        df.limit(0).write.parquet(f"{folder}/columns")
+        kept = [f"{folder}/columns"]
+    # Small days share a task and large ones are split.
+    df.withColumn("_day", F.col(day)).hint("rebalance", F.col("_day")).write.partitionBy("_day").parquet(f"{folder}/days")
+    _publish(spark, base, kept + [path for path in fs.list_dirs(spark, f"{folder}/days") if _day_of(path)])
+
+
+def read_days(spark: SparkSession, table_path: str, days: set[str]) -> DataFrame | None:
+    """Rows of some days of a table stored by day, reading only those; None if there is no version yet."""
+    folders = current_version(spark, table_path)
+    return spark.read.parquet(folders[0], *(folder for folder in folders if _day_of(folder) in days)) if folders else None
+
+
+def day_counts(spark: SparkSession, table_path: str, day: str) -> DataFrame:
+    """``fecha``, ``row_count`` and ``last_run``, the run that last wrote it, of each day of a table stored by day."""
+    run = F.regexp_extract(F.col("_metadata.file_path"), "/run=([0-9]+)/", 1).cast("int")
+    return read_snapshot(spark, table_path).groupBy(F.col(day).alias("fecha"), run.alias("last_run")).agg(
+        F.count("*").alias("row_count")).select("fecha", "row_count", "last_run")
+
+
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
     """The current version of a replaced table."""
-    version = current_version(spark, table_path)
-    if version is None:
+    folders = current_version(spark, table_path)
+    if not folders:
         raise FileNotFoundError(f"no published version of {table_path}")
-    return spark.read.parquet(version)
+    return spark.read.parquet(*folders)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """A replaced table's current version, or an appended table's committed rows."""
-    if current_version(spark, table_path) is not None:
+    if current_version(spark, table_path):
         return read_snapshot(spark, table_path)
     return read_appended(spark, table_path)
 

@@ -65,21 +65,71 @@ def test_a_lock_that_is_no_longer_renewed_is_passed_over(spark, monkeypatch):
     assert fs.exists(spark, stale) and not fs.exists(spark, f"{stale}.1")
 
 
-def test_views_show_users_as_the_reader_may_see_them(spark):
+def test_readers_get_only_their_layers_and_masked_users(spark):
     layout = _layout(tempfile.mkdtemp(prefix="views-"))
     users = spark.createDataFrame([("u1", "Ana", "1", "a@example.org", "5", "PE")],
                                   "user_id string, full_name string, document_id string, email string, phone string, country string")
+    rejects = spark.createDataFrame([("users", '{"email":"b@example.org"}'), ("merchants", "{}")], "fuente_origen string, registro_original string")
+    for name, rows in {"bronze_users": users, "silver_users": users, "quarantine": rejects}.items():
+        rows.write.parquet(layout.table(name))
     tables.replace_table(users, layout.table("dim_user"))
-    users.write.parquet(layout.table("silver_users"))
-    users.write.parquet(layout.table("quarantine"))
-    members = spark.createDataFrame([("ingenieria", "eve"), ("riesgo", "rob")], "group_name string, principal string")
-    names = ["silver_users", "quarantine", "dim_user"]
-    seen = {}
-    for reader in ("eve", "rob", "zoe"):
-        assert views.register_views(spark, layout, members, reader) == [n for n in names if reader == "eve" or n != "quarantine"]
-        assert spark.catalog.tableExists("quarantine") == (reader == "eve")
-        seen[reader] = [[r.full_name for r in spark.sql(f"SELECT full_name FROM {t}").collect()] for t in ("silver_users", "dim_user")]
-    assert seen == {"eve": [["Ana"]] * 2, "rob": [["***MASKED***"]] * 2, "zoe": [[], []]}
+    members = spark.createDataFrame([("ingenieria", "eve"), ("riesgo", "rob"), ("riesgo", "rob"), ("auditoria", "ada"), ("ventas", "zoe")],
+                                    "group_name string, principal string")
+    stored = views.stored_tables(spark, layout)
+    names = {"eve": ["bronze_users", "silver_users", "quarantine", "dim_user"], "rob": ["silver_users", "quarantine", "dim_user"], "ada": ["dim_user"], "zoe": []}
+    counted = {reader: {} for reader in names}
+    for reader, expected in names.items():
+        assert views.register_views(spark, stored, members, reader) == expected
+        assert [name for name in stored if spark.catalog.tableExists(name)] == expected
+        counted[reader] = {name: spark.sql(f"SELECT * FROM {name}").count() for name in expected}
+    rows = views.readable_rows(spark, stored, members).collect()
+    assert {(r.principal, r.table_name, r.row_count) for r in rows} == {(reader, name, n) for reader, got in counted.items() for name, n in got.items()}
+    assert len(rows) == 8 and counted["ada"] == {"dim_user": 0}
+
+    def select(reader, query):
+        return {r[0] for r in views.select_as(spark, layout, members, reader, query).collect()}
+
+    assert select("eve", "SELECT full_name FROM silver_users") == {"Ana"}
+    assert select("rob", "SELECT full_name FROM silver_users") == {"***MASKED***"}
+    assert select("rob", "SELECT registro_original FROM quarantine") == {"***MASKED***", "{}"}
+    tables.replace_table(users.union(users), layout.table("dim_user"))
+    assert select("rob", "SELECT count(*) FROM dim_user") == {2}
+
+
+def _write(path: str, text: str) -> None:
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as file:
+        file.write(text)
+
+
+def test_a_refused_file_fails_the_run_after_everything_else_was_stored(spark):
+    root = tempfile.mkdtemp(prefix="refused-")
+    layout, land = _layout(root), f"{root}/landing"
+    header = "transaction_id,user_id,merchant_id,channel,transaction_type,amount,currency,transaction_date,status,reference_id\n"
+    row = "{},u1,m1,web,pago,{},USD,2024-01-0{},aprobado,\n"
+    _write(f"{land}/transactions/a_1.csv", header + row.format("t1", 10, 1) + row.format("t2", 20, 2))
+    _write(f"{land}/merchants/m_1.json", '[{"merchant_id": "m1", "merchant_name": "Uno", "category": "food", "country": "PE", '
+                                         '"affiliation_date": "2023-01-01", "status": "active", "risk_level": "low"}]')
+    _write(f"{land}/users/u_1.txt", "user_id|full_name|document_id|email|phone|country|segment|registration_date\nu1|Ana|1|a@example.org|5|PE|vip|2023-01-01\n")
+    sources = spark.createDataFrame([("transactions", "/landing/transactions/", "csv", ",", True, None, True), ("merchants", "/landing/merchants/", "json", None, None, True, True),
+                                     ("users", "/landing/users/", "text", "|", True, None, True)], DESCRIPTOR_SCHEMA)
+    daily.daily_run(spark, sources, layout)
+
+    _write(f"{land}/transactions/a_2.csv", header.replace("amount,currency", "currency,amount") + "t3,u1,m1,web,pago,USD,30,2024-01-02,aprobado,\n")
+    _write(f"{land}/transactions/a_3.csv", header + row.format("t4", 40, 2))
+    with pytest.raises(daily.RefusedFilesError, match="a_2.csv") as failure:
+        daily.daily_run(spark, sources, layout)
+    result = failure.value.result
+    assert [os.path.basename(path) for path in result.refused_files] == ["a_2.csv"]
+    assert result.added["bronze_transactions"] == result.added["silver_transactions"] == result.added["fact_transactions"] == 1
+    assert result.tables["dim_user"] == 1 and result.added["risk_kpis"] == 0
+    failed = [event for event in result.events if event.failed]
+    assert len(failed) == 1 and "a_2.csv" in failed[0].error
+    log = tables.read_appended(spark, layout.event_log)
+    assert log.where("error LIKE '%a_2.csv%'").count() == 1
+
+    again = daily.daily_run(spark, sources, layout)
+    assert not any(again.added.values()) and not again.refused_files
 
 
 def _landing(folder: str, files: int) -> None:
