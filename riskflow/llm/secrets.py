@@ -1,10 +1,11 @@
 """Secret scanning with a random forest that removes false findings.
 
-Every long run of letters and digits is a candidate, and so is any value assigned
-after a secret word, whatever its length and characters. The forest judges each
-occurrence by its length, changes between kinds of characters, how much of it is
-dictionary words, whether it stands in a path, and the words on either side; the
-string counts as what its most suspicious occurrence is.
+Every long run of letters and digits is a candidate, and so are any value assigned
+to a name with a secret word in it and any password in a URL, whatever their length
+and characters. The forest judges each occurrence by its length, changes between
+kinds of characters, how much of it is dictionary words, whether it stands in a
+path or opens like a provider's keys, and the words on either side; the string
+counts as what its most suspicious occurrence is.
 """
 
 from __future__ import annotations
@@ -31,9 +32,15 @@ DICTIONARY = ["test", "example", "sample", "user", "data", "file", "image", "pag
               "http", "www", "com", "org", "html", "json", "version", "release", "build", "src", "main", "lib", "the", "and", "for", "with"]
 SECRET_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer|signature"
 PUBLIC_WORDS = "commit|checksum|digest|sha|md5|hash|uuid|guid|etag|revision|version|trace|card|phone|isbn|order"
-#: A value after a secret word and = or :, up to its closing quote or else to the next space, without closing punctuation.
-ASSIGNED = (rf"(?is)(?=[tspacb])(?:{SECRET_WORDS})[\w.-]{{0,30}}[\"']?\s{{0,3}}(?:=>|:=|=|:)\s{{0,3}}[\"']?{BEFORE}"
-            rf"((?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"']*[^\s\"'.,;:!?)\]}}>]){AFTER}")
+#: A name with a secret word in it and = or :, then the value up to its closing quote or else to the next space, without closing punctuation.
+ASSIGNED = (rf"(?is)(?<![\w.-])((?>[\w.-]*?(?=[tspacb])(?:{SECRET_WORDS}))[\w.-]*+[\"']?\s{{0,3}}(?:=>|:=|=|:)\s{{0,3}}[\"']?)"
+            rf"((?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"']*[^\s\"'.,;:!?)\]}}>])(?=(.{{0,{NEAR}}}))")
+#: The password of a URL with a user.
+IN_URL = rf"(?s)(://[^\s/:@]*+:)([^\s/@]++)(?=(@.{{0,{NEAR}}}))"
+#: How keys of well-known providers open: cloud access keys, code hosts, chat, payment, mail and signed tokens.
+PROVIDER = r"^(AKIA|ASIA|AIza|ya29\.|gh[opsu]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(live|test)_|sk-|SG\.|npm_|eyJ)"
+#: Values that stand for no value, for a switch or for something to be filled in.
+CONSTANT = r"(?i)^(none|null|nil|undefined|true|false|yes|no|on|off|required|optional|empty)$|^[$%<{].*[%>}]?$|^[*xX.]+$"
 #: Ends of the text before a value that is plainly assigned, not part of a sentence.
 PLAINLY = r"=\s*[\"']?$|[\"']$"
 #: Values that also occur as ordinary words or numbers.
@@ -43,11 +50,11 @@ KEY = ["doc_id", "text_hash"]
 
 def candidates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``finding`` and the text ``before`` and ``after`` it, one row per occurrence."""
-    def found(pattern: str) -> DataFrame:
+    def found(pattern: str, possible: Column = F.lit(True)) -> DataFrame:
         parts = [F.regexp_extract_all("text", F.lit(pattern), F.lit(k)).alias(name) for k, name in enumerate(GROUPS, 1)]
-        return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), *parts).select(*KEY, F.inline(F.arrays_zip(*GROUPS)))
+        return documents.where(possible).select("doc_id", F.xxhash64("text").alias("text_hash"), *parts).select(*KEY, F.inline(F.arrays_zip(*GROUPS)))
 
-    return found(CANDIDATE).union(found(ASSIGNED))
+    return found(CANDIDATE).union(found(ASSIGNED)).union(found(IN_URL, F.col("text").contains("://")))
 
 
 def features(finding: Column, before: Column, after: Column) -> Column:
@@ -59,32 +66,52 @@ def features(finding: Column, before: Column, after: Column) -> Column:
 
     changes = F.regexp_count(finding, F.lit("(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])")) / size
     near, behind = F.lower(before), F.lower(after)
+    in_url = before.rlike(r"://[^\s/@]*:$") & after.startswith("@")
     return array_to_vector(F.array(
         size, changes.cast("double"), share("[0-9]"), share("[a-f0-9]"), share("[^a-z0-9]"), share("|".join(DICTIONARY)),
-        (before.rlike(r"(://|/|\\)\S*$") | finding.rlike("/.*/")).cast("double"),
+        (~in_url & (before.rlike(r"(://|/|\\)\S*$") | finding.rlike("/.*/"))).cast("double"),
         near.rlike(rf"({SECRET_WORDS})\S*\W{{0,5}}$").cast("double"), near.rlike(rf"({PUBLIC_WORDS})\S*\W{{0,5}}$").cast("double"),
+        finding.rlike(PROVIDER).cast("double"), finding.rlike(CONSTANT).cast("double"),
+        in_url.cast("double"),
         before.rlike(r"[=:]\s*[\"']?$").cast("double"), before.rlike(PLAINLY).cast("double"), finding.rlike(ORDINARY).cast("double"),
         behind.rlike(rf"^\W{{0,3}}(is|as|for)\W(\w+\W){{0,2}}\w*({SECRET_WORDS})").cast("double"),
         behind.rlike(rf"^\W{{0,3}}(is|as|for)\W(\w+\W){{0,2}}\w*({PUBLIC_WORDS})").cast("double")))
 
 
 def labelled_findings(found: DataFrame) -> DataFrame:
-    """Labelled examples from at most ``FIT_FINDINGS`` candidates of the corpus itself.
+    """Labelled examples of many kinds, made from at most ``FIT_FINDINGS`` candidates of the corpus itself.
 
     Each string is shown where a secret stands and where an identifier does, so
     the forest has to learn the context. Ordinary words and numbers are secrets
     only where they are plainly assigned; words joined by punctuation never are.
+    From each string's digest, keys of a few providers are made, which are secrets
+    in any context, and passwords in URLs. Constants are no secrets anywhere.
     """
     picked = found.select("finding").distinct().orderBy(F.xxhash64("finding")).limit(FIT_FINDINGS)
     contexts = [(1, 'token = "', '"'), (1, "api_key: ", ""), (1, "password=", ""), (1, "Authorization: Bearer ", ""), (1, "client secret '", "'"),
                 (1, "use ", " as the password"), (1, "and ", " is my token"),
                 (0, "commit ", ""), (0, "checksum: ", ""), (0, "sha256=", ""), (0, "https://host.example/files/", ""), (0, "uuid = \"", '"'),
-                (0, "order number ", ""), (0, "of the ", ""), (0, "and ", " is the checksum")]
-    shown = F.explode(F.array(*(F.struct(*(F.lit(value).alias(name) for value, name in zip(context, ["label", "before", "after"]))) for context in contexts)))
-    shapeless = F.col("finding").rlike(r"^[0-9.+_=/-]*[.+_=/-][0-9.+_=/-]*$|^[a-z]+([./_-][a-z]+)+[0-9]*$") | (
-        F.col("finding").rlike(ORDINARY) & ~F.col("c.before").rlike(PLAINLY))
-    return picked.select("finding", shown.alias("c")).select(
-        "finding", "c.before", "c.after", F.when(shapeless, 0).otherwise(F.col("c.label")).alias("label"))
+                (0, "order number ", ""), (0, "of the ", ""), (0, "and ", " is the checksum"), (0, "see /srv/files/", ""), (0, "took ", " of the list")]
+    digest, pick = F.sha2("finding", 256), F.pmod(F.xxhash64("finding"), F.lit(6)) + 1
+    letters = F.translate(F.base64(F.unhex(digest)), "+/=", "")
+    somewhere = F.element_at(F.array(*map(F.lit, ["of the ", "my login is ", "and ", "", "see ", "export X="])), pick.cast("int"))
+
+    def constant(*values: str) -> Column:
+        return F.element_at(F.array(*map(F.lit, values)), pick.cast("int"))
+
+    made = [(1, F.concat(F.lit("AKIA"), F.upper(F.substring(digest, 1, 16))), somewhere, ""), (1, F.concat(F.lit("ghp_"), F.substring(letters, 1, 36)), somewhere, ""),
+            (1, F.concat(F.lit("sk_live_"), F.substring(letters, 1, 24)), somewhere, ""), (1, F.substring(letters, 1, 9), "://user:", "@db.example/main"),
+            (1, F.col("finding"), "://admin:", "@host"), (0, F.concat(F.lit("//host.example/files/"), F.substring(digest, 1, 40)), "see https:", ""), (0, constant("None", "null", "true", "false", "undefined", "no"), "auth = ", ""),
+            (0, constant("<token>", "${VALUE", "$TOKEN", "{{ secrets.key", "%PASSWORD%", "xxxxxxxx"), "secret=", ""),
+            (0, constant("${SERVICE_ACCOUNT_KEY", "true", "<put-your-own-here", "null", "$(cat", "************"), "token: ", "")]
+
+    def shown(label: int, finding: Column, before: Column | str, after: str) -> Column:
+        before = F.lit(before) if isinstance(before, str) else before
+        shapeless = finding.rlike(r"^[0-9.+_=/-]*[.+_=/-][0-9.+_=/-]*$|^[a-z]+([./_-][a-z]+)+[0-9]*$") | (finding.rlike(ORDINARY) & ~before.rlike(PLAINLY))
+        return F.struct(finding.alias("finding"), before.alias("before"), F.lit(after).alias("after"),
+                        F.when(shapeless & ~before.startswith("://"), 0).otherwise(label).alias("label"))
+
+    return picked.select(F.inline(F.array(*(shown(label, F.col("finding"), before, after) for label, before, after in contexts), *(shown(*example) for example in made))))
 
 
 def fit(labelled: DataFrame) -> RandomForestClassificationModel | None:
@@ -94,7 +121,7 @@ def fit(labelled: DataFrame) -> RandomForestClassificationModel | None:
         features(F.col("finding"), F.coalesce("before", F.lit("")), after).alias("features"), F.col("label").cast("double").alias("label"))
     if rows.select("label").distinct().count() < 2:
         return None
-    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=1, featureSubsetStrategy="onethird").fit(rows)
+    return RandomForestClassifier(numTrees=30, maxDepth=7, seed=1, featureSubsetStrategy="0.5").fit(rows)
 
 
 def scan(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:

@@ -62,3 +62,22 @@ def test_short_and_plain_values_are_found(spark):
     out = dict(secrets.redacted(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert [out[n] for n in range(1, 6)] == ["password=[SECRET] and [SECRET].", 'api_key = "[SECRET]"', "DB_PASSWORD='[SECRET]'",
                                              "password=[SECRET] but letmein stays", rows[4][1]]
+
+
+def test_kinds_that_were_not_trained_on(spark):
+    """Made-up credentials of providers, URLs and long names, and harmless values beside secret words."""
+    key = made_up(1) + made_up(2)
+    secret = ["AKIA" + key[:16].upper(), "ghp_" + key[:36], "xoxb-" + key[:11] + "-" + key[20:44], "glpat-" + key[:20], "AIza" + key[:35], "hunter2", "pa55w.rd!", key[:30], "Sommer-24"]
+    texts = ["aws key {}", "my login is {}", "posted {} in the chat", "clone with {} now", "maps {} loads", "postgres://user:{}@db.example/x", "see amqp://admin:{}@host",
+             "password_for_the_primary_production_database_server={}", "the_api_key_of_our_very_old_and_nearly_forgotten_mail_server: {}"]
+    harmless = ["auth = None", "secret=true", "token: null", "use_auth=False", "password = ${DB_PASSWORD}", "commit " + made_up(3), "https://a.example:8080/x@y", "tokens: many",
+                "uuid = " + made_up(4), "checksum: " + made_up(5)]
+    rows = [text.format(value) for text, value in zip(texts, secret, strict=True)] + harmless + [f"token = \"{made_up(n)}\" commit {made_up(-n)}" for n in range(10, 90)]
+    out = dict(secrets.redacted(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect())
+    assert [out[n] for n in range(len(texts))] == [text.format("[SECRET]") for text in texts]
+    assert [out[n] for n in range(len(texts), len(texts) + len(harmless))] == harmless
+
+
+def test_long_runs_of_secret_words_take_linear_time(spark):
+    text = "token" * 200_000 + " " + "a" * 1_000_000 + "://" * 100_000
+    assert secrets.candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).count() == 2
