@@ -175,4 +175,6 @@ def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns kept, without those that are contaminated."""
     bad = contamination(documents, benchmark).where("contaminated").select(
         F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash"))
-    return documents.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_hash")), "left_anti")
+    # Rows travel as one column, so that their own columns may have any name.
+    return documents.select(F.struct("*").alias("row")).join(
+        bad, F.col("row.doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("row.text") == F.col("bad_hash")), "left_anti").select("row.*")

@@ -172,9 +172,10 @@ def one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radi
     groups = near_duplicate_groups(documents, shingle_words, radius)
     kept = groups.groupBy("group_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
     kept = kept.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_hash"))
-    found = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
-                           & (F.xxhash64("text") == F.col("kept_hash")), "left_semi")
-    return found.dropDuplicates(["doc_id", "text"])
+    # Rows travel as one column, so that their own columns may have any name.
+    found = documents.select(F.struct("*").alias("row")).join(
+        kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("row.text") == F.col("kept_hash")), "left_semi")
+    return found.select("row.*").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

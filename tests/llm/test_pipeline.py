@@ -20,10 +20,19 @@ def test_stages_take_effect(spark, tmp_path):
         rows.append((n, " ".join(text), n))
         labels.append((n, int(n % 4 == 0)))
     rows += [(301, rows[1][1], 1), (302, item + " " + rows[2][1], 1), (303, f'{rows[3][1][::-1]} token = "{secret}"', 1), (304, None, 1)]
-    spark.createDataFrame(rows, "doc_id long, text string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    rows += [rows[5], rows[5]]
+    clashing = "kept_id long, kept_hash long, bad_id long, bad_hash long, row long"
+    spark.createDataFrame([(*row, 1, 2, 3, 4, 5) for row in rows], f"doc_id long, text string, n_chars long, {clashing}").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert encoded.where("doc_id = 5").count() == 1
     kept = {r.doc_id: r.text for r in sentencepiece.decode(encoded, sentencepiece.default_model()).collect()}
     assert set(kept) == {n for n in range(200) if n % 4} | {303, 304}
     assert secret not in kept[303] and kept[303].endswith('token = "[SECRET]"') and kept[5] == rows[5][1] and kept[304] is None
+
+
+def test_empty_tables(spark, tmp_path):
+    for name, schema in {"documents": "doc_id long, text string", "labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
