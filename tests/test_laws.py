@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from riskflow.plans import curated, gold, runs
+from riskflow.plans import curated, gold, monitoring, runs
 from riskflow.sources.landed import read_landed
 from tests.conftest import data_dir
 
@@ -50,8 +50,28 @@ def test_quarantine_union_is_the_three_reject_sets(spark, scale):
     parts = [curated.quarantine_transactions(spark, root), curated.quarantine_users(spark, root),
              curated.quarantine_merchants(spark, root)]
     assert union.count() == sum(p.count() for p in parts)
-    reasons = {r.fuente_origen: r.motivo_rechazo for r in union.select("fuente_origen", "motivo_rechazo").distinct().collect()}
-    assert len(reasons) == len(union.select("fuente_origen").distinct().collect())
+    # Run times differ between the two, also inside the copies.
+    same = ["fuente_origen", "motivo_rechazo", F.regexp_replace("registro_original", '"fecha_procesamiento":"[^"]*"', "")]
+    rows = parts[0].union(parts[1]).union(parts[2]).select(*same)
+    assert union.select(*same).exceptAll(rows).isEmpty() and rows.exceptAll(union.select(*same)).isEmpty()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quarantine_summary_counts_the_quarantine(spark, scale):
+    root = data_dir(scale)
+    rows = monitoring.quarantine_summary(spark, root).collect()
+    rejects = curated.quarantine_union(spark, root).groupBy("fuente_origen", "motivo_rechazo").count().collect()
+    assert sorted(tuple(r)[:3] for r in rows) == sorted(map(tuple, rejects))
+    assert [r[2] for r in rows] == sorted((r[2] for r in rows), reverse=True)
+
+
+def test_audited_rows_keep_their_values(spark):
+    root = data_dir("odd")
+    raw, audited = read_landed(spark, root, "merchants"), curated.audit_processing(spark, root).persist()
+    kept = [name for name in raw.columns if name != "_source_system"]
+    assert audited.select(*kept).exceptAll(raw.select(*kept)).isEmpty() and audited.count() == raw.count()
+    added = audited.select(*(set(audited.columns) - set(kept))).distinct().collect()
+    assert len(added) == 1 and "merchants_audit" in tuple(added[0]) and None not in tuple(added[0])
 
 
 @pytest.mark.parametrize("scale", SCALES)
