@@ -126,8 +126,10 @@ def replace_days(df: DataFrame, table_path: str, day: str, days: set[str], run:
     if not kept:  # the first folder has no rows, so that a table without any day keeps its columns
         df.limit(0).write.parquet(f"{folder}/columns")
         kept = [f"{folder}/columns"]
-    # Small days share a task and large ones are split.
-    df.withColumn("_day", F.col(day)).hint("rebalance", F.col("_day")).write.partitionBy("_day").parquet(f"{folder}/days")
+    # Many days are dealt out whole; the fewer they are, the more tasks share one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(-(-tasks // max(1, len(days)))))
+    df.withColumn("_day", F.col(day)).repartition(tasks, "_day", share).write.partitionBy("_day").parquet(f"{folder}/days")
     _publish(spark, base, kept + [path for path in fs.list_dirs(spark, f"{folder}/days") if _day_of(path)])
 
 
