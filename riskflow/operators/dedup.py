@@ -26,7 +26,7 @@ def survivor_order(df: DataFrame, leading: Sequence[str] = ARRIVAL_ORDER) -> lis
     return lead + [c for c in df.columns if c not in lead]
 
 
-def keep_one(df: DataFrame, key: str, order: Sequence[str] | None = None,
+def keep_one(df: DataFrame, key: str | list[str], order: Sequence[str] | None = None,
              newest: bool = False) -> DataFrame:
     """One row per distinct ``key`` value (NULL forms one group).
 
@@ -48,6 +48,6 @@ def keep_first(df: DataFrame, key: str, order: Sequence[str] | None = None) -> D
     return keep_one(df, key, order, newest=False)
 
 
-def keep_latest(df: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:
+def keep_latest(df: DataFrame, key: str | list[str], order: Sequence[str] | None = None) -> DataFrame:
     """Newest copy per key: greatest ``_ingestion_date``, then ``source_file``, then values."""
     return keep_one(df, key, order, newest=True)
