@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.session import new_run_dir
@@ -19,6 +19,39 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one computation, removed as soon as they have been used.
+
+    Shuffle files go once the table that they led to is stored, so that the disk
+    holds one step at a time.
+    """
+
+    CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: dict[str, str] = {}
+
+    def keep(self, df: DataFrame, label: str) -> DataFrame:
+        """Store ``df`` under a label that is not in use, and read it back."""
+        if label in self.folders:
+            raise ValueError(f"{label} is stored already")
+        folder, before = new_run_dir(self.spark, label), self.spark.conf.get(self.CLEANUP)
+        self.spark.conf.set(self.CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(f"{folder}/table")
+        finally:
+            self.spark.conf.set(self.CLEANUP, before)
+        self.folders[label] = folder
+        return self.spark.read.schema(df.schema).parquet(f"{folder}/table")
+
+    def drop(self, *labels: str) -> None:
+        """Remove tables that this object stored."""
+        for label in labels:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folders.pop(label), "table")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph: ``node``, ``component`` (its smallest node).
 
