@@ -35,7 +35,7 @@ MIN_COUNT = 2
 #: Share of all tokens from which a word's weight is sent to every executor instead of joined (at most 1 / share words).
 WORD_SHARE = 1e-6
 #: The same for an n-gram of two or more words.
-GRAM_SHARE = 1e-6
+GRAM_SHARE = 3e-7
 ORDER = 3
 DISCOUNT = 0.5
 #: The token after a text's last word; no word is empty. It is also the context of a first word.
