@@ -59,7 +59,7 @@ class WordKeys(dict):
     """64-bit key of each word."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > HELD:
+        if len(self) > HELD // 4:
             self.clear()
         key = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
         return key
@@ -158,8 +158,8 @@ def mark_repeated(documents: DataFrame, order: int, scratch: Scratch) -> Marks:
     return Marks(table, slice_bits)
 
 
-def count_grams(documents: DataFrame, order: int, marks: Broadcast[Marks]) -> DataFrame:
-    """``size``, ``context``, ``shorter`` and ``n`` of every word and every marked n-gram of all texts; a word is its own ``shorter``."""
+def count_grams(documents: DataFrame, sizes: range, marks: Broadcast[Marks]) -> DataFrame:
+    """``size``, ``context``, ``shorter`` and ``n`` of every word and every marked n-gram of some sizes; a word is its own ``shorter``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def passed_on(size: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
             gram, context, shorter = map(np.concatenate, zip(*parts))
@@ -167,19 +167,20 @@ def count_grams(documents: DataFrame, order: int, marks: Broadcast[Marks]) -> Da
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), size, np.int32)), pa.array(context[first]), pa.array(shorter[first]),
                                                pa.array(n.astype(np.int64))], ["size", "context", "shorter", "n"])
 
-        keys, held, n_held = WordKeys(), [[] for _ in range(order)], 0
+        keys, held, n_held = WordKeys(), {size: [] for size in sizes}, 0
         for batch in batches:
             for start in range(0, len(batch), TEXTS):
                 texts = [tokens(text.as_py()) for text in batch["text"][start:start + TEXTS]]
-                for size, (parts, found) in enumerate(zip(held, grams(texts, keys, order)), 1):
-                    marked = marks.value.has(found[0]) if size > 1 else slice(None)
-                    parts.append(tuple(column[marked] for column in found[:3]))
+                for size, found in enumerate(grams(texts, keys, sizes[-1]), 1):
+                    if size in held:
+                        marked = marks.value.has(found[0]) if size > 1 else slice(None)
+                        held[size].append(tuple(column[marked] for column in found[:3]))
                 n_held += sum(map(len, texts))
                 if n_held > HELD:
-                    yield from map(passed_on, range(1, order + 1), held)
-                    held, n_held = [[] for _ in range(order)], 0
+                    yield from map(passed_on, held.keys(), held.values())
+                    held, n_held = {size: [] for size in sizes}, 0
         if n_held:
-            yield from map(passed_on, range(1, order + 1), held)
+            yield from map(passed_on, held.keys(), held.values())
 
     parts = documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "size int, context long, shorter long, n long")
     return parts.groupBy("size", "context", "shorter").agg(F.sum("n").alias("n"))
@@ -208,7 +209,13 @@ def fit(documents: DataFrame, order: int = ORDER) -> Model:
     """Learn from every row of ``documents`` (null texts count as empty), with absolute discounting."""
     scratch = Scratch(documents.sparkSession)
     marks = documents.sparkSession.sparkContext.broadcast(mark_repeated(documents, order, scratch))
-    counts = scratch.keep(count_grams(documents, order, marks).where((F.col("size") == 1) | (F.col("n") >= MIN_COUNT)), "counts")
+
+    def counted(*sizes: int) -> DataFrame:
+        found = count_grams(documents, range(sizes[0], sizes[-1] + 1), marks)
+        return scratch.keep(found.where((F.col("size") == 1) | (F.col("n") >= MIN_COUNT)), f"counts{sizes[-1]}")
+
+    # Larger n-grams are counted once the smaller ones are done with, so that the disk never holds all.
+    counts = counted(1, 2) if order > 1 else counted(1)
     words = counts.where("size = 1")
     n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     model = Model(counts, n_tokens, n_words, order, marks)
@@ -216,6 +223,8 @@ def fit(documents: DataFrame, order: int = ORDER) -> Model:
     below = words.select(F.col("shorter").alias("gram"), "size", "n", base.alias("base"), (base + model.unseen()).alias("weight"), F.lit(0.0).alias("gain"))
     levels = []
     for size in range(2, order + 1):
+        if size > 2:
+            counts = counted(size)
         found = scratch.keep(counts.where(F.col("size") == size).join(below.select(F.col("gram").alias("shorter"), F.col("weight").alias("lower")), "shorter"),
                              "found")
         sums = found.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("kept"), F.sum(F.pow(F.lit(10.0), "lower")).alias("taken"))
@@ -230,9 +239,7 @@ def fit(documents: DataFrame, order: int = ORDER) -> Model:
             gram_key(F.col("context"), F.col("shorter"), size).alias("gram"), "size", "n", F.lit(0.0).alias("base"), weight.alias("weight"),
             (weight - F.col("backoff") - F.col("lower")).alias("gain"))
         below = scratch.keep(arcs if size < order else arcs.drop("weight"), f"arcs{size}")
-        scratch.drop("found", "contexts", *([f"arcs{size - 1}"] if size > 2 else []))
-    if order > 1:
-        scratch.drop("counts")
+        scratch.drop("found", "contexts", f"counts{size}", *([f"arcs{size - 1}"] if size > 2 else []))
     model.weights = reduce(DataFrame.union, levels, below.drop("weight"))
     return model
 
