@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskflow.functions import cleanse, privacy
-from riskflow.operators import risk
+from riskflow.operators import dedup, risk
 
 
 def _one(spark, expr, values, schema="v string"):
@@ -34,6 +35,20 @@ def test_parse_mixed_dates_whole_text_only(spark):
     assert _one(spark, cleanse.parse_mixed_dates, raw) == want
 
 
+def test_dates_are_read_by_casts(spark):
+    parsed = spark.createDataFrame([("04/07/2022",)], "v string").select(cleanse.parse_mixed_dates("v"))
+    assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_one_copy_is_kept_per_whole_key_after_sorting_by_its_digits(spark):
+    rows = [("TX1", "b"), ("TX1", "a"), ("US1", "c"), ("x", "e"), ("x", "d"), ("y", "f"), (None, "h"), (None, "g"), ("TX12345678901", "i")]
+    kept = dedup.keep_first(spark.createDataFrame(rows, "id string, source_file string"), "id")
+    assert sorted(kept.collect(), key=lambda r: r.source_file) == [
+        ("TX1", "a"), ("US1", "c"), ("x", "d"), ("y", "f"), (None, "g"), ("TX12345678901", "i")]
+    sorts = re.findall(r"Sort \[(\w+)#", kept._jdf.queryExecution().sparkPlan().toString() + kept._jdf.queryExecution().executedPlan().toString())
+    assert sorts and "id" not in sorts
+
+
 def test_normalize_trims_spaces_only_and_is_idempotent(spark):
     raw = [" WEB ", "App", "\tpos", "Po s ", None]
     once = _one(spark, cleanse.lower_code, raw)
