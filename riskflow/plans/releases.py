@@ -30,8 +30,9 @@ def release(spark: SparkSession, landed: dict[str, DataFrame], warehouse: str) -
     reports, kept = [], []
     for dataset, raw in landed.items():
         key, path = curate.KEYS[dataset], f"{warehouse}/silver_{dataset}"
-        records = quarantine.open_records(raw, dataset).persist()
-        copies = quarantine.valid_copies(raw, dataset, records).persist()
+        doubtful = quarantine.doubtful_copies(raw, dataset).persist()
+        records = quarantine.open_records(doubtful, dataset).persist()
+        copies = quarantine.valid_copies(doubtful, dataset, records).persist()
         added = copies.join(tables.read_current(spark, path).select(key), key, "left_anti").select(*raw.columns)
         if not added.isEmpty():
             tables.add_rows(curate.CLEANSERS[dataset](added).select(*curate.COLUMNS[dataset]), path)

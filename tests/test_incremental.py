@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from riskflow.operators import curate
+from riskflow.operators import curate, quarantine
 from riskflow.plans import gold, incremental, releases, runs
 from riskflow.session import new_run_dir
 from riskflow.sources import tables
@@ -78,3 +78,14 @@ def test_rows_added_to_an_appended_table_reach_its_streams(spark):
     tables.add_rows(spark.range(9, 10), f"{root}/t")
     read()
     assert sorted(seen) == [0, 1, 2, 7, 8, 9] and tables.read_appended(spark, f"{root}/t").count() == 6
+
+
+def test_only_ids_with_a_failing_copy_are_looked_at_for_a_release(spark):
+    # Made-up merchants: m1 was sent without a name first, m2 is always valid, and one row has no id.
+    raw = spark.createDataFrame(
+        [("m1", None, 1), ("m1", "Uno", 2), ("m2", "Dos", 1), ("m2", "Dos", 2), (None, "Tres", 1)], "merchant_id string, merchant_name string, day int").select(
+        "merchant_id", "merchant_name", *(F.lit(None).cast("string").alias(c) for c in ("category", "country", "affiliation_date", "status", "risk_level")),
+        F.make_timestamp(F.lit(2024), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)).alias("_ingestion_date"))
+    doubtful = quarantine.doubtful_copies(raw, "merchants")
+    assert sorted((r.merchant_id, r._ingestion_date.day) for r in doubtful.collect()) == [("m1", 1), ("m1", 2)]
+    assert_same(quarantine.open_records(doubtful, "merchants"), quarantine.open_records(raw, "merchants"))
